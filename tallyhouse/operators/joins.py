@@ -1,0 +1,27 @@
+"""Joins on business keys.
+
+Text keys compare by :func:`~tallyhouse.functions.text.match_key` (case and
+trailing spaces ignored); NULL keys never match.  Duplicate lookup keys
+multiply rows, exactly as an SQL join does.  The join algorithm is left to the
+optimizer: small sides are broadcast by Spark's own size check
+(``spark.sql.autoBroadcastJoinThreshold`` and AQE's runtime sizes), large ones
+sort-merge, and AQE splits skewed partitions of the preserved side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..functions.text import match_key
+
+
+def text_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                  how: str = "left") -> DataFrame:
+    """Join ``left`` and ``right`` where ``match_key`` of the two keys are equal."""
+    return left.join(right, match_key(left[left_key]) == match_key(right[right_key]), how)
+
+
+def key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+             how: str = "left") -> DataFrame:
+    """Join on exact key equality (numeric keys)."""
+    return left.join(right, left[left_key] == right[right_key], how)
