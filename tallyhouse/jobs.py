@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans.gold import Gold, sales_denormalized as _sales_denormalized
+from .plans import quality as _q
 from .plans.silver import Silver
 from .session import run_as_of
 from .sources.tables import Extracts
@@ -73,3 +74,125 @@ def fact_sales(spark: SparkSession, extracts_dir: str) -> DataFrame:
 def sales_denormalized(spark: SparkSession, extracts_dir: str) -> DataFrame:
     gold = load_gold(spark, extracts_dir)
     return _sales_denormalized(gold.sales, gold.products, gold.customers)
+
+
+# Quality checks
+
+def check_customer_id(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_customer_id(load_silver(spark, extracts_dir))
+
+
+def check_customer_number_spaces(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_customer_number_spaces(load_silver(spark, extracts_dir))
+
+
+def domain_marital_status(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.domain_marital_status(load_silver(spark, extracts_dir))
+
+
+def check_product_id(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_product_id(load_silver(spark, extracts_dir))
+
+
+def check_product_name_spaces(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_product_name_spaces(load_silver(spark, extracts_dir))
+
+
+def check_product_cost(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_product_cost(load_silver(spark, extracts_dir))
+
+
+def domain_product_line(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.domain_product_line(load_silver(spark, extracts_dir))
+
+
+def check_product_date_order(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_product_date_order(load_silver(spark, extracts_dir))
+
+
+def check_raw_due_date(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_raw_due_date(load_silver(spark, extracts_dir))
+
+
+def check_sales_date_order(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_sales_date_order(load_silver(spark, extracts_dir))
+
+
+def check_sales_measures(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_sales_measures(load_silver(spark, extracts_dir))
+
+
+def check_birthdate_range(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_birthdate_range(load_silver(spark, extracts_dir))
+
+
+def domain_gender(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.domain_gender(load_silver(spark, extracts_dir))
+
+
+def domain_country(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.domain_country(load_silver(spark, extracts_dir))
+
+
+def check_category_spaces(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_category_spaces(load_silver(spark, extracts_dir))
+
+
+def domain_maintenance(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.domain_maintenance(load_silver(spark, extracts_dir))
+
+
+def check_customer_key_unique(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_customer_key_unique(load_gold(spark, extracts_dir))
+
+
+def check_product_key_unique(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_product_key_unique(load_gold(spark, extracts_dir))
+
+
+def check_fact_orphans(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_fact_orphans(load_gold(spark, extracts_dir))
+
+
+def check_bronze_customer_id(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_bronze_customer_id(Extracts(spark, extracts_dir).bronze())
+
+
+def check_erp_id_duplicates(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_erp_id_duplicates(load_silver(spark, extracts_dir))
+
+
+def check_product_number_fanout(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_product_number_fanout(load_gold(spark, extracts_dir))
+
+
+def check_fact_fanout(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_fact_fanout(load_gold(spark, extracts_dir))
+
+
+def check_text_width(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_text_width(Extracts(spark, extracts_dir).bronze())
+
+
+def check_unknown_categories(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_unknown_categories(load_silver(spark, extracts_dir))
+
+
+def check_unknown_sales_products(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_unknown_sales_products(load_silver(spark, extracts_dir))
+
+
+def check_unmatched_erp_ids(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_unmatched_erp_ids(load_silver(spark, extracts_dir))
+
+
+def check_duplicate_sales_lines(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.check_duplicate_sales_lines(Extracts(spark, extracts_dir).bronze())
+
+
+def bronze_profile(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.bronze_profile(Extracts(spark, extracts_dir).bronze())
+
+
+def quarantine_bad_sales_dates(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _q.quarantine_bad_sales_dates(Extracts(spark, extracts_dir).bronze())
