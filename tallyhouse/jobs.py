@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans.gold import Gold, sales_denormalized as _sales_denormalized
 from .plans import quality as _q
+from .plans import reports as _r
 from .plans.silver import Silver
 from .session import run_as_of
 from .sources.tables import Extracts
@@ -196,3 +197,94 @@ def bronze_profile(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def quarantine_bad_sales_dates(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return _q.quarantine_bad_sales_dates(Extracts(spark, extracts_dir).bronze())
+
+
+# Business reports over the gold star
+
+
+def customer_spend_segments(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.customer_spend_segments(load_gold(spark, extracts_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.top_products_by_revenue(load_gold(spark, extracts_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.top_customers_by_revenue(load_gold(spark, extracts_dir))
+
+
+def customer_report(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.customer_report(load_gold(spark, extracts_dir))
+
+
+def product_report(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.product_report(load_gold(spark, extracts_dir))
+
+
+def sales_by_country(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.sales_by_country(load_gold(spark, extracts_dir))
+
+
+def customers_by_country_gender(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.customers_by_country_gender(load_gold(spark, extracts_dir))
+
+
+def business_measures_summary(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.business_measures_summary(load_gold(spark, extracts_dir))
+
+
+def customer_age_groups(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.customer_age_groups(load_gold(spark, extracts_dir))
+
+
+def repeat_purchase_cohorts(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.repeat_purchase_cohorts(load_gold(spark, extracts_dir))
+
+
+def rfm_scores(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.rfm_scores(load_gold(spark, extracts_dir))
+
+
+def product_cost_segments(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.product_cost_segments(load_gold(spark, extracts_dir))
+
+
+def sales_trend_monthly(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.sales_trend_monthly(load_gold(spark, extracts_dir))
+
+
+def sales_trend_yearly(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.sales_trend_yearly(load_gold(spark, extracts_dir))
+
+
+def running_total_sales(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.running_total_sales(load_gold(spark, extracts_dir))
+
+
+def moving_average_price(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.moving_average_price(load_gold(spark, extracts_dir))
+
+
+def product_yearly_performance(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.product_yearly_performance(load_gold(spark, extracts_dir))
+
+
+def category_share_of_sales(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.category_share_of_sales(load_gold(spark, extracts_dir))
+
+
+def sales_rollup_category_year(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.sales_rollup_category_year(load_gold(spark, extracts_dir))
+
+
+def shipping_lead_time(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.shipping_lead_time(load_gold(spark, extracts_dir))
+
+
+def late_shipments(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.late_shipments(load_gold(spark, extracts_dir))
+
+
+def order_size_distribution(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.order_size_distribution(load_gold(spark, extracts_dir))

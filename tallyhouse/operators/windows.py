@@ -46,6 +46,16 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
     whenever ``order`` is total; rows equal in every ordered column are
     interchangeable.
     """
+    return global_row_number(df, order, name, partitions=partitions)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str, total_name: str | None = None,
+                      partitions: int | None = None) -> DataFrame:
+    """Row numbers 1 to N in ``order`` (see :func:`surrogate_key`), first column.
+
+    With ``total_name``, N itself is added as a last column, taken from the
+    same small per-partition count table (no extra pass over the rows).
+    """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,8 +65,26 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
                            F.monotonically_increasing_id().alias("__pos"), *cols)
     stored = tagged.checkpoint(eager=True)
     counts = stored.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    # The count table has one row per partition, so these windows are tiny.
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = counts.select("__pid", "__first",
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    return (stored.join(F.broadcast(offsets), "__pid")
-            .select((F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("bigint").alias(name), *cols))
+                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
+                            F.sum("__n").over(everything).alias("__total"))
+    out = [(F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("bigint").alias(name), *cols]
+    if total_name:
+        out.append(F.col("__total").cast("bigint").alias(total_name))
+    return stored.join(F.broadcast(offsets), "__pid").select(*out)
+
+
+def ntile_from_row_number(row_number: Column, total: Column, buckets: int) -> Column:
+    """``ntile(buckets)`` from a 1-based row number and the row count.
+
+    Consecutive groups whose sizes differ by at most one, larger groups first.
+    """
+    q = F.floor(total / buckets)
+    rem = total - q * buckets
+    big = (q + 1) * rem
+    in_big = row_number <= big
+    return F.when(in_big, F.floor((row_number - 1) / (q + 1)) + 1).otherwise(
+        rem + F.floor((row_number - 1 - big) / q) + 1).cast("int")

@@ -217,11 +217,19 @@ LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 """
 
 
+def _with(ctes: str, select_sql: str) -> str:
+    body = select_sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
 def with_gold(select_sql: str) -> str:
-    """A complete DuckDB query: the silver and gold CTEs, then ``select_sql``."""
-    return f"WITH {GOLD_CTES}\n{select_sql}"
+    """A complete DuckDB query: the silver and gold CTEs, then ``select_sql``
+    (which may open with CTEs of its own)."""
+    return _with(GOLD_CTES, select_sql)
 
 
 def with_silver(select_sql: str) -> str:
     """A complete DuckDB query: the silver CTEs, then ``select_sql``."""
-    return f"WITH {SILVER_CTES}\n{select_sql}"
+    return _with(SILVER_CTES, select_sql)
