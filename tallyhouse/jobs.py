@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans.gold import Gold, sales_denormalized as _sales_denormalized
+from .plans import approx as _approx
+from .plans import mining as _mining
+from .plans import modeling as _modeling
 from .plans import quality as _q
 from .plans import reports as _r
 from .plans.silver import Silver
@@ -288,3 +291,33 @@ def late_shipments(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def order_size_distribution(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return _r.order_size_distribution(load_gold(spark, extracts_dir))
+
+
+# Approximate measures, basket mining and predictive views
+
+def distinct_customers_monthly_approx(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _approx.distinct_customers_monthly_approx(load_silver(spark, extracts_dir))
+
+
+def order_value_percentiles_approx(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _approx.order_value_percentiles_approx(load_silver(spark, extracts_dir))
+
+
+def heavy_products_approx(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _approx.heavy_products_approx(Extracts(spark, extracts_dir).bronze())
+
+
+def market_basket_pairs(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _mining.market_basket_pairs(load_silver(spark, extracts_dir))
+
+
+def frequent_itemsets(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _mining.frequent_itemsets(load_silver(spark, extracts_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _modeling.monthly_revenue_forecast(load_gold(spark, extracts_dir))
+
+
+def customer_clusters(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _modeling.customer_clusters(load_gold(spark, extracts_dir))
