@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans.gold import Gold, sales_denormalized as _sales_denormalized
 from .plans import approx as _approx
+from .plans import loads as _loads
 from .plans import mining as _mining
 from .plans import modeling as _modeling
 from .plans import quality as _q
 from .plans import reports as _r
 from .plans.silver import Silver
-from .session import run_as_of
+from .session import new_work_dir, run_as_of
 from .sources.tables import Extracts
+from .sources.warehouse import Warehouse, new_run_id
 
 
 def load_silver(spark: SparkSession, extracts_dir: str) -> Silver:
@@ -321,3 +323,31 @@ def monthly_revenue_forecast(spark: SparkSession, extracts_dir: str) -> DataFram
 
 def customer_clusters(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return _modeling.customer_clusters(load_gold(spark, extracts_dir))
+
+
+# Loads into a stored warehouse (a fresh folder under the shared folder per run)
+
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_work_dir(spark, "warehouse"))
+
+
+def silver_load(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Refresh the six silver tables from the extracts (read as bronze)."""
+    return _loads.load_silver(Extracts(spark, extracts_dir).bronze(), _new_warehouse(spark), new_run_id(),
+                              run_as_of(spark))
+
+
+def gold_publish(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Store and publish dim_customers, dim_products and fact_sales of one run."""
+    return _loads.publish_gold(load_silver(spark, extracts_dir), _new_warehouse(spark), new_run_id())
+
+
+def quality_audit(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Run and store the nineteen standard checks; rows returned per check."""
+    return _loads.run_audit(load_gold(spark, extracts_dir), _new_warehouse(spark), new_run_id(), run_as_of(spark))
+
+
+def extract_ingest_quarantine(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Parse the raw extract lines; load good ones, quarantine bad ones; counts per file."""
+    lines = Extracts(spark, extracts_dir).extract_lines
+    return _loads.ingest_extract_lines(lines, _new_warehouse(spark), new_run_id())

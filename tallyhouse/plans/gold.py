@@ -128,25 +128,40 @@ def sales_denormalized(fact: DataFrame, products: DataFrame, customers: DataFram
 
 
 class Gold:
-    """Dimensions and fact of one run, each built (and numbered) once."""
+    """Dimensions and fact of one run, each built (and numbered) once.
 
-    def __init__(self, silver: Silver, location_join: str = "right"):
+    ``stored`` may hold already-published ``dim_customers``, ``dim_products``
+    and ``fact_sales`` of one run, which are then read instead of rebuilt.
+    """
+
+    def __init__(self, silver: Silver, location_join: str = "right",
+                 stored: dict[str, DataFrame] | None = None):
         self.silver = silver
         self.location_join = location_join
+        self.stored = stored or {}
 
     @cached_property
     def customers(self) -> DataFrame:
+        if "dim_customers" in self.stored:
+            return self.stored["dim_customers"]
         s = self.silver
         return dim_customers(s.customers, s.demographics, s.locations, self.location_join)
 
     @cached_property
     def products(self) -> DataFrame:
+        if "dim_products" in self.stored:
+            return self.stored["dim_products"]
         return dim_products(self.silver.products, self.silver.categories)
 
     @cached_property
     def sales(self) -> DataFrame:
+        if "fact_sales" in self.stored:
+            return self.stored["fact_sales"]
         return fact_sales(self.silver.sales, self.products, self.customers)
 
+    def by_name(self) -> dict[str, DataFrame]:
+        return {"dim_customers": self.customers, "dim_products": self.products, "fact_sales": self.sales}
+
 
 # Reference SQL (DuckDB) for the gold tables, composed over SILVER_CTES.
 

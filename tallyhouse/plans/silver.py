@@ -119,35 +119,47 @@ def silver_categories(cat: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 
 class Silver:
-    """The six silver tables built lazily from the bronze extracts of one run."""
+    """The six silver tables of one run.
 
-    def __init__(self, bronze: dict[str, DataFrame], as_of: _dt.datetime):
+    Built lazily from the bronze extracts, or - after a load - read from
+    stored tables passed as ``stored`` (keyed by extract name), so later
+    stages read the stored rows instead of recomputing them.
+    """
+
+    def __init__(self, bronze: dict[str, DataFrame], as_of: _dt.datetime,
+                 stored: dict[str, DataFrame] | None = None):
         self.bronze = bronze
         self.as_of = as_of
+        self.stored = stored or {}
+
+    def _table(self, extract: str, build) -> DataFrame:
+        if extract in self.stored:
+            return self.stored[extract]
+        return build(self.bronze[extract], self.as_of)
 
     @property
     def customers(self) -> DataFrame:
-        return silver_customers(self.bronze["crm_cust_info"], self.as_of)
+        return self._table("crm_cust_info", silver_customers)
 
     @property
     def products(self) -> DataFrame:
-        return silver_products(self.bronze["crm_prd_info"], self.as_of)
+        return self._table("crm_prd_info", silver_products)
 
     @property
     def sales(self) -> DataFrame:
-        return silver_sales(self.bronze["crm_sales_details"], self.as_of)
+        return self._table("crm_sales_details", silver_sales)
 
     @property
     def demographics(self) -> DataFrame:
-        return silver_demographics(self.bronze["erp_cust_az12"], self.as_of)
+        return self._table("erp_cust_az12", silver_demographics)
 
     @property
     def locations(self) -> DataFrame:
-        return silver_locations(self.bronze["erp_loc_a101"], self.as_of)
+        return self._table("erp_loc_a101", silver_locations)
 
     @property
     def categories(self) -> DataFrame:
-        return silver_categories(self.bronze["erp_px_cat_g1v2"], self.as_of)
+        return self._table("erp_px_cat_g1v2", silver_categories)
 
     def by_extract(self) -> dict[str, DataFrame]:
         """Silver tables keyed by the name of the extract each one cleanses."""
