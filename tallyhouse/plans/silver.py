@@ -30,8 +30,8 @@ def silver_customers(cust: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return cleanse_customer_rows(newest, as_of)
 
 
-def cleanse_customer_rows(newest: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """The silver projection of already-deduplicated raw customer rows."""
+def cleanse_customer_rows(newest: DataFrame, as_of: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver projection of already-deduplicated raw customer rows (plus ``keep``)."""
     return newest.select(
         "cst_id",
         "cst_key",
@@ -41,6 +41,7 @@ def cleanse_customer_rows(newest: DataFrame, as_of: _dt.datetime) -> DataFrame:
         C.decode_crm_gender("cst_gndr").alias("cst_gndr"),
         "cst_create_date",
         C.audit_stamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
@@ -59,8 +60,9 @@ def silver_products(prd: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return cleanse_product_rows(ranged, "__end", as_of)
 
 
-def cleanse_product_rows(ranged: DataFrame, end_col: str, as_of: _dt.datetime) -> DataFrame:
-    """The silver projection of raw product rows whose end date is in ``end_col``."""
+def cleanse_product_rows(ranged: DataFrame, end_col: str, as_of: _dt.datetime,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver projection of raw product rows whose end date is in ``end_col`` (plus ``keep``)."""
     return ranged.select(
         "prd_id",
         C.extract_category_id("prd_key").alias("cat_id"),
@@ -71,6 +73,7 @@ def cleanse_product_rows(ranged: DataFrame, end_col: str, as_of: _dt.datetime) -
         "prd_start_dt",
         F.col(end_col).alias("prd_end_dt"),
         C.audit_stamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
