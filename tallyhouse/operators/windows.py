@@ -64,17 +64,26 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, total_n
     tagged = ranged.select(F.spark_partition_id().alias("__pid"),
                            F.monotonically_increasing_id().alias("__pos"), *cols)
     stored = tagged.checkpoint(eager=True)
-    counts = stored.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    # The count table has one row per partition, so these windows are tiny.
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = counts.select("__pid", "__first",
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-                            F.sum("__n").over(everything).alias("__total"))
-    out = [(F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("bigint").alias(name), *cols]
+    # One row per partition (a bound fixed by ``n``, not by the data): the
+    # running offsets are computed on the driver and applied as literals, so
+    # the numbering itself is a plain projection over the stored rows.
+    counts = sorted(stored.groupBy("__pid").agg(F.count(F.lit(1)).alias("n"), F.min("__pos").alias("first"))
+                    .collect())
+    width = max((r["__pid"] for r in counts), default=-1) + 1
+    offsets, firsts, running = [0] * width, [0] * width, 0
+    for r in counts:
+        offsets[r["__pid"]], firsts[r["__pid"]] = running, r["first"]
+        running += r["n"]
+    slot = F.col("__pid") + 1
+
+    def pick(values: list[int]) -> Column:
+        return F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), slot) if values else F.lit(0)
+
+    number = (pick(offsets) + F.col("__pos") - pick(firsts) + 1).cast("bigint").alias(name)
+    out = [number, *cols]
     if total_name:
-        out.append(F.col("__total").cast("bigint").alias(total_name))
-    return stored.join(F.broadcast(offsets), "__pid").select(*out)
+        out.append(F.lit(running).cast("bigint").alias(total_name))
+    return stored.select(*out)
 
 
 def ntile_from_row_number(row_number: Column, total: Column, buckets: int) -> Column:
