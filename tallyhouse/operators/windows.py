@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import new_work_dir, shared_dir
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:
@@ -22,14 +22,36 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def close_validity(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column],
-                   start: str, end_name: str) -> DataFrame:
+#: Largest key group a window may sort in one task.  Above it, validity
+#: ranges switch to the rank join of :func:`close_validity`.
+MAX_WINDOW_GROUP_ROWS = 2_000_000
+
+
+def close_validity(df: DataFrame, key: Column, order: Sequence[Column], start: str, end_name: str,
+                   max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
     """End each version the day before the next version of its key starts.
 
-    The last version of a key keeps a NULL end date (still current).
+    The last version of a key keeps a NULL end date (still current); NULL
+    keys form one group, as in an SQL window.  A window partitioned by key
+    sorts each key's versions in one task, so the largest group is measured
+    first (a partially aggregated count).  If some key holds more than
+    ``max_group_rows`` versions, every row is instead numbered in the global
+    (key, order) order - range partitioning spreads a hot key over many
+    tasks - and joined to the row numbered one higher: an equi-join on a
+    unique number, so each row meets exactly one neighbour.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end_name, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    keyed = df.withColumn("__vkey", key)
+    biggest = keyed.groupBy("__vkey").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if biggest is None or biggest <= max_group_rows:
+        w = Window.partitionBy("__vkey").orderBy(*order)
+        return keyed.withColumn(end_name, F.date_sub(F.lead(F.col(start)).over(w), 1)).drop("__vkey")
+    ranked = global_row_number(keyed, [F.col("__vkey").asc_nulls_first(), *order], "__rank")
+    following = ranked.select((F.col("__rank") - 1).alias("__rank"), F.col("__vkey").alias("__next_key"),
+                              F.col(start).alias("__next_start"))
+    joined = ranked.join(following, "__rank", "left")
+    same_key = F.col("__next_key").eqNullSafe(F.col("__vkey"))
+    return (joined.withColumn(end_name, F.when(same_key, F.date_sub(F.col("__next_start"), 1)))
+            .drop("__rank", "__next_key", "__next_start", "__vkey"))
 
 
 def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
@@ -38,11 +60,11 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
 
     ``row_number()`` over an unpartitioned window sends the whole table to one
     task.  Instead the rows are range-partitioned and sorted on ``order``,
-    tagged with their partition and position, and stored once (checkpoint in
-    the shared folder, so the range bounds are sampled only once and every
+    tagged with their partition and position, and stored once as a table in
+    the shared folder (so the range bounds are sampled only once and every
     later read sees the same numbering).  Per-partition row counts - one row
-    per partition, a proven small size - are turned into running offsets and
-    broadcast back.  The result equals ``row_number()`` over the global order
+    per partition, a proven small size - become running offsets applied as
+    literals.  The result equals ``row_number()`` over the global order
     whenever ``order`` is total; rows equal in every ordered column are
     interchangeable.
     """
@@ -63,7 +85,12 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, total_n
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select(F.spark_partition_id().alias("__pid"),
                            F.monotonically_increasing_id().alias("__pos"), *cols)
-    stored = tagged.checkpoint(eager=True)
+    # Stored as a table in the shared folder (not a checkpoint) so that later
+    # joins see its real size: Spark broadcasts a small dimension by its own
+    # size check and sort-merges a large one.
+    path = new_work_dir(spark, "numbered")
+    tagged.write.parquet(path)
+    stored = spark.read.parquet(path)
     # One row per partition (a bound fixed by ``n``, not by the data): the
     # running offsets are computed on the driver and applied as literals, so
     # the numbering itself is a plain projection over the stored rows.

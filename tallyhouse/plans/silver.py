@@ -56,7 +56,7 @@ def silver_products(prd: DataFrame, as_of: _dt.datetime) -> DataFrame:
     (key compared by ``match_key``); the source end date is ignored.
     """
     order = [F.col(c).asc_nulls_first() for c in PRODUCT_VERSION_ORDER]
-    ranged = close_validity(prd, [match_key("prd_key")], order, "prd_start_dt", "__end")
+    ranged = close_validity(prd, match_key("prd_key"), order, "prd_start_dt", "__end")
     return cleanse_product_rows(ranged, "__end", as_of)
 
 
