@@ -2,7 +2,7 @@
 gold, the stored audit, and the end-to-end refresh.
 
 Each table is replaced through :class:`~tallyhouse.sources.warehouse.Warehouse`
-(a new version, then a catalog entry), timed and logged once; the first
+(a new version, then its run-log row), timed and logged once; the first
 failure is logged with its error text and raised, which stops the job.
 Tables replaced before the failure stay; a rerun replaces every table again.
 """
@@ -37,7 +37,7 @@ def load_bronze(spark: SparkSession, sources: dict[str, str], warehouse: Warehou
     out = []
     for name in EXTRACTS:
         with TableLoad(warehouse, run_id, job, "bronze", name) as t:
-            t.rows = warehouse.write("bronze", name, read_extract(spark, sources[name], name), run_id)
+            t.rows = warehouse.write("bronze", name, read_extract(spark, sources[name], name), run_id, job)
         out.append((name, t.rows, "ok"))
     return spark.createDataFrame(out, "table_name string, row_count bigint, status string")
 
@@ -62,7 +62,7 @@ def load_silver(bronze: dict[str, DataFrame], warehouse: Warehouse, run_id: str,
             if strict and name == "crm_sales_details":
                 if not quality.quarantine_bad_sales_dates(bronze).isEmpty():
                     raise StrictDateError("sales lines hold eight-digit dates that are not on the calendar")
-            t.rows = warehouse.write("silver", name, df, run_id)
+            t.rows = warehouse.write("silver", name, df, run_id, job)
         out.append((name, t.rows))
     return spark.createDataFrame(out, "table_name string, row_count bigint")
 
@@ -82,7 +82,7 @@ def publish_gold(silver: Silver, warehouse: Warehouse, run_id: str, job: str = "
     out = []
     for name, df in gold.by_name().items():
         with TableLoad(warehouse, run_id, job, "gold", name) as t:
-            t.rows = warehouse.write("gold", name, df, run_id)
+            t.rows = warehouse.write("gold", name, df, run_id, job)
         out.append((name, t.rows))
     warehouse.publish("gold", list(GOLD_OBJECTS))
     return spark.createDataFrame(out, "object_name string, row_count bigint")
@@ -99,7 +99,7 @@ def run_audit(gold: Gold, warehouse: Warehouse, run_id: str, as_of: _dt.datetime
         rows = fn(gold if layer == "gold" else gold.silver)
         stamped = rows.withColumn("audit_run_time", F.lit(as_of).cast("timestamp_ntz"))
         with TableLoad(warehouse, run_id, job, "audit", name) as t:
-            t.rows = warehouse.write("audit", name, stamped, run_id)
+            t.rows = warehouse.write("audit", name, stamped, run_id, job)
         out.append((name, layer, t.rows))
     return spark.createDataFrame(out, "check_name string, layer string, returned_rows bigint")
 
