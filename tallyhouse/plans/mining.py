@@ -65,5 +65,5 @@ FROM pair p, n, single sa, single sb WHERE sa.item = p.product_a AND sb.item = p
 
 
 #: Reference SQL (DuckDB, over the silver CTEs) for the pair rules.  It pairs
-#: items within each order, which is fine for a small test oracle.
+#: items within each order, which suits small test data only.
 MARKET_BASKET_PAIRS_BODY = _mk_sql()

@@ -1,6 +1,6 @@
 """Data-quality checks over bronze, silver and gold.
 
-Each check returns the rows a reviewer should look at; an empty result means
+Each check returns the rows a data steward should look at; an empty result means
 the check passes.  Nineteen of them form the standard audit
 (:data:`AUDIT_CHECKS`); the others look for join fan-out, unmatched ids,
 over-wide text and raw duplicates, which the audit does not cover.

@@ -177,7 +177,7 @@ class Silver:
 
 
 # Reference SQL (DuckDB) stating what each silver table holds, with the run
-# time fixed at 2025-01-01 00:00:00.  Used by the tests as an independent oracle.
+# time fixed at 2025-01-01 00:00:00.  The tests compare each table with it.
 
 SILVER_CUSTOMERS_SQL = """
 SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
