@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans.gold import Gold, sales_denormalized as _sales_denormalized
 from .plans import approx as _approx
+from .plans import history as _history
 from .plans import loads as _loads
 from .plans import mining as _mining
 from .plans import modeling as _modeling
@@ -351,3 +352,8 @@ def extract_ingest_quarantine(spark: SparkSession, extracts_dir: str) -> DataFra
     """Parse the raw extract lines; load good ones, quarantine bad ones; counts per file."""
     lines = Extracts(spark, extracts_dir).extract_lines
     return _loads.ingest_extract_lines(lines, _new_warehouse(spark), new_run_id())
+
+
+def sales_by_product_version(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Each sale with the product version in force on its order date."""
+    return _history.sales_by_product_version(load_silver(spark, extracts_dir))
