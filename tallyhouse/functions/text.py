@@ -74,7 +74,10 @@ def remove_all(c: Column | str, text: str) -> Column:
 
 def decimal_value(c: Column | str) -> Column:
     """Numeric value of text holding an optional sign, digits and an optional
-    fraction, surrounding spaces ignored; NULL when the text is not such a number."""
+    fraction, surrounding spaces ignored; NULL when the text is not such a number.
+
+    ``\\z`` anchors at the very end (``$`` would also accept a final line break).
+    """
     t = F.trim(col_(c))
-    ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    ok = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
     return F.when(ok, t.try_cast("decimal(38,10)"))

@@ -313,7 +313,7 @@ CHECK_BODIES = {
     "check_product_name_spaces": (f"SELECT prd_nm FROM silver_products WHERE {_padded('prd_nm')}"),
     "check_product_cost": (
         "SELECT prd_cost FROM silver_products WHERE prd_cost IS NULL OR (regexp_full_match(trim(prd_cost, ' '), "
-        "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AND CAST(trim(prd_cost, ' ') AS DOUBLE) < 0)"),
+        "'[+-]?[0-9]+(\\.[0-9]+)?') AND CAST(trim(prd_cost, ' ') AS DOUBLE) < 0)"),
     "domain_product_line": _domain("silver_products", "prd_line"),
     "check_product_date_order": ("SELECT * FROM silver_products WHERE prd_end_dt < prd_start_dt"),
     "check_raw_due_date": (

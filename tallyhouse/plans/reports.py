@@ -430,7 +430,7 @@ FROM per""",
     "product_cost_segments": """
 SELECT CASE WHEN v IS NULL THEN 'Unknown' WHEN v < 100 THEN 'Below 100' WHEN v < 500 THEN '100-499'
             WHEN v < 1000 THEN '500-999' ELSE '1000 and above' END AS cost_range, count(*) AS total_products
-FROM (SELECT CASE WHEN regexp_full_match(trim(cost, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+FROM (SELECT CASE WHEN regexp_full_match(trim(cost, ' '), '[+-]?[0-9]+(\\.[0-9]+)?')
                   THEN CAST(trim(cost, ' ') AS DOUBLE) END AS v FROM dim_products) t GROUP BY 1""",
     "sales_trend_monthly": """
 SELECT date_trunc('month', order_date)::DATE AS order_month, CAST(sum(sales_amount) AS BIGINT) AS total_sales,

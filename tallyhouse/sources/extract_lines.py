@@ -31,8 +31,9 @@ LAYOUTS = {
 #: Bronze table receiving each layout's good lines.
 LAYOUT_TABLE = {"sales_details": "crm_sales_details", "cust_info": "crm_cust_info"}
 
-INTEGER = r"^-?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+#: Field patterns, anchored with ``\z`` (``$`` would also accept a final line break).
+INTEGER = r"^-?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def layout_of(file_name: Column) -> Column:
@@ -46,7 +47,7 @@ def layout_of(file_name: Column) -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header, carriage return dropped: file_name, line_no, line."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return (lines.where(F.col("line_no") > 1).select("file_name", "line_no", text.alias("line"))
             .where(F.col("line") != ""))
 

@@ -77,6 +77,7 @@ def test_extract_line_parser(spark):
         ("a/sales_details_1.csv", 6, "\r"),
         ("a/sales_details_1.csv", 7, "SO5,,,,,,,,\r"),
         ("a/sales_details_1.csv", 8, "SO6,P6,99999999999999999999,1,2,3,4,5,6"),
+        ("a/sales_details_1.csv", 9, "SO7,P7,7,1,2,3,4,5,6\r\r"),
         ("b/cust_info_1.csv", 1, "h"),
         ("b/cust_info_1.csv", 2, "1, CS1 ,A,B,M,F,2020-02-30"),
         ("b/cust_info_1.csv", 3, '2,"CS2,x",A,B,M,F,2020-02-03'),
@@ -85,7 +86,7 @@ def test_extract_line_parser(spark):
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     parsed = {k: v.checkpoint() for k, v in X.parse_extract_lines(df).items()}
     counts = {r.file_name: (r.data_lines, r.loaded, r.rejected) for r in X.file_counts(parsed).collect()}
-    assert counts == {"a/sales_details_1.csv": (6, 2, 4), "b/cust_info_1.csv": (3, 1, 2)}
+    assert counts == {"a/sales_details_1.csv": (7, 2, 5), "b/cust_info_1.csv": (3, 1, 2)}
     good = parsed["sales_details"].where(F.col("reason").isNull()).orderBy("line_no").collect()
     assert [r.sls_ord_num for r in good] == ["SO1", "SO5"]
     assert good[1].sls_prd_key is None and good[1].sls_cust_id is None
