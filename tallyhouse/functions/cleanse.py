@@ -120,10 +120,16 @@ def strip_hyphens(c: Column | str) -> Column:
     return remove_all(c, "-")
 
 
+def run_time(as_of: _dt.datetime) -> Column:
+    """The run time as a ``timestamp_ntz`` literal, built from text so that no
+    session or process time zone can shift it."""
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def null_future_date(c: Column | str, as_of: _dt.datetime) -> Column:
     """A date later than the run time becomes NULL; the run's own day is kept."""
     c = col_(c)
-    return F.when(c.cast("timestamp_ntz") <= F.lit(as_of).cast("timestamp_ntz"), c)
+    return F.when(c.cast("timestamp_ntz") <= run_time(as_of), c)
 
 
 def prefer_master(master: Column | str, fallback: Column | str) -> Column:
@@ -133,4 +139,4 @@ def prefer_master(master: Column | str, fallback: Column | str) -> Column:
 
 def audit_stamp(as_of: _dt.datetime) -> Column:
     """The load time stamped on every silver row."""
-    return F.lit(as_of).cast("timestamp_ntz")
+    return run_time(as_of)

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cleanse import run_time
 from ..schemas import EXTRACTS
 from ..sources.csv_extract import read_extract
 from ..sources.warehouse import TableLoad, Warehouse
@@ -97,7 +98,7 @@ def run_audit(gold: Gold, warehouse: Warehouse, run_id: str, as_of: _dt.datetime
     out = []
     for name, layer, fn in quality.AUDIT_CHECKS:
         rows = fn(gold if layer == "gold" else gold.silver)
-        stamped = rows.withColumn("audit_run_time", F.lit(as_of).cast("timestamp_ntz"))
+        stamped = rows.withColumn("audit_run_time", run_time(as_of))
         with TableLoad(warehouse, run_id, job, "audit", name) as t:
             t.rows = warehouse.write("audit", name, stamped, run_id, job)
         out.append((name, layer, t.rows))

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleanse import is_bad_calendar_date
+from ..functions.cleanse import is_bad_calendar_date, run_time
 from ..functions.text import match_key
 from ..operators import checks as K
 from ..schemas import BRONZE, TEXT_WIDTH
@@ -75,7 +75,7 @@ def check_sales_measures(silver: Silver) -> DataFrame:
 def check_birthdate_range(silver: Silver) -> DataFrame:
     d = silver.demographics
     b = F.col("bdate")
-    late = b.cast("timestamp_ntz") > F.lit(silver.as_of).cast("timestamp_ntz")
+    late = b.cast("timestamp_ntz") > run_time(silver.as_of)
     return d.where((b < F.lit(BIRTHDATE_FLOOR)) | late).select("bdate").distinct()
 
 
