@@ -66,16 +66,23 @@ def default_cost(c: Column | str) -> Column:
     return F.coalesce(col_(c), F.lit("0"))
 
 
-def parse_int_date(c: Column | str) -> Column:
+def parse_int_date(c: Column | str, strict: bool = False) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
     NULL unless the decimal text has exactly eight characters and names a
     calendar date: 0, negatives, short or long values and 20230231 give NULL.
     An eight-character negative such as -1234567 can never spell a date.
+    With ``strict``, an eight-character value that is not on the calendar
+    raises instead (``raise_error``, whatever the session's ANSI mode).
     """
     c = col_(c)
     text = c.cast("string")
-    return F.when((F.length(text) == 8) & (c > 0), F.try_to_date(text, "yyyyMMdd"))
+    parsed = F.when((F.length(text) == 8) & (c > 0), F.try_to_date(text, "yyyyMMdd"))
+    if not strict:
+        return parsed
+    bad = (F.length(text) == 8) & parsed.isNull()
+    message = F.concat(F.lit("not a calendar date: "), text)
+    return F.when(bad, F.raise_error(message).cast("date")).otherwise(parsed)
 
 
 def is_bad_calendar_date(c: Column | str) -> Column:

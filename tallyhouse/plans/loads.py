@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleanse import run_time
 from ..schemas import EXTRACTS
-from ..sources.csv_extract import read_extract
+from ..sources.csv_extract import CORRUPT, read_extract, read_extract_permissive
 from ..sources.warehouse import TableLoad, Warehouse
 from . import quality
 from .gold import Gold
@@ -29,20 +29,43 @@ class StrictDateError(ValueError):
     """A strict silver load met an eight-digit sales date that is not on the calendar."""
 
 
+class MalformedExtractError(ValueError):
+    """An extract holds more malformed rows than the load tolerates."""
+
+
 def load_bronze(spark: SparkSession, sources: dict[str, str], warehouse: Warehouse, run_id: str,
-                job: str = "bronze_load") -> DataFrame:
+                job: str = "bronze_load", max_errors: int = 0) -> DataFrame:
     """Replace the six bronze tables from their CSV extracts, CRM first.
 
+    By default any malformed row fails the table's load.  With
+    ``max_errors`` > 0, up to that many malformed rows per extract are
+    tolerated: the whole parse (every column, so column pruning cannot hide a
+    bad field) is stored once, its malformed rows go to ``bronze_rejects``
+    with their raw text, and the rest become the bronze table.
     Returns one row per table: table_name, row_count, status.
     """
     out = []
     for name in EXTRACTS:
         with TableLoad(warehouse, run_id, job, "bronze", name) as t:
-            t.rows = warehouse.write("bronze", name, read_extract(spark, sources[name], name), run_id, job)
+            if max_errors <= 0:
+                t.rows = warehouse.write("bronze", name, read_extract(spark, sources[name], name), run_id, job)
+            else:
+                t.rows = _load_tolerant(spark, sources[name], name, warehouse, run_id, job, max_errors)
         out.append((name, t.rows, "ok"))
     return spark.createDataFrame(out, "table_name string, row_count bigint, status string")
 
 
+def _load_tolerant(spark: SparkSession, path: str, name: str, warehouse: Warehouse, run_id: str, job: str,
+                   max_errors: int) -> int:
+    warehouse.write("bronze_staging", name, read_extract_permissive(spark, path, name), run_id, job)
+    staged = warehouse.read("bronze_staging", name)
+    bad = F.col(CORRUPT).isNotNull()
+    rejects = warehouse.write("bronze_rejects", name, staged.where(bad).select(CORRUPT), run_id, job)
+    if rejects > max_errors:
+        raise MalformedExtractError(f"{name}: {rejects} malformed rows, at most {max_errors} tolerated")
+    return warehouse.write("bronze", name, staged.where(~bad).drop(CORRUPT), run_id, job)
+
+
 def stored_layer(warehouse: Warehouse, layer: str, names) -> dict[str, DataFrame]:
     return {name: warehouse.read(layer, name) for name in names}
 

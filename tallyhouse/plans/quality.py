@@ -107,12 +107,8 @@ def check_product_key_unique(gold: Gold) -> DataFrame:
 
 def check_fact_orphans(gold: Gold) -> DataFrame:
     """Fact rows reaching no customer or no product, with both dimensions' columns."""
-    cust = gold.customers.select(*[F.col(c).alias(f"cust_{c}") for c in gold.customers.columns])
-    prod = gold.products.select(*[F.col(c).alias(f"prod_{c}") for c in gold.products.columns])
-    fact = gold.sales
-    joined = (fact.join(cust, fact["customer_key"] == cust["cust_customer_key"], "left")
-              .join(prod, fact["product_key"] == prod["prod_product_key"], "left"))
-    return joined.where(F.col("cust_customer_key").isNull() | F.col("prod_product_key").isNull())
+    return K.orphan_facts(gold.sales, [(gold.customers, "customer_key", "cust_"),
+                                       (gold.products, "product_key", "prod_")])
 
 
 #: The standard audit: check name, layer, and the function computing it.

@@ -4,16 +4,21 @@ Extract files have one header line, comma separators and CRLF line ends.  An
 unquoted empty field is NULL; a quoted empty field (``""``) is the empty
 string; values holding commas, quotes or line breaks are quoted, with quotes
 doubled.  Padding and case are kept.  Every column is parsed with the table's
-fixed schema and any malformed row (wrong field count, text in a number, a
-date not on the calendar) fails the load.
+fixed schema; a malformed row (wrong field count, text in a number, a date
+not on the calendar) fails the load, or, in a permissive read, keeps its raw
+text in ``_corrupt_record`` so the load can set it aside.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..schemas import BRONZE
 
+#: Column holding the raw text of a row that failed to parse (permissive reads).
+CORRUPT = "_corrupt_record"
+
 #: Reader options.  ``nullValue`` is a character no extract holds: the parser
 #: substitutes it for unquoted empty fields only, so those become NULL while a
 #: quoted empty field stays ''.  ``multiLine`` lets quoted values span line
@@ -51,6 +56,14 @@ def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(BRONZE[name]).options(**READ_OPTIONS).csv(path)
 
 
+def read_extract_permissive(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one extract keeping malformed rows: their raw text lands in
+    ``_corrupt_record`` and their fields are NULL."""
+    schema = T.StructType([*BRONZE[name].fields, T.StructField(CORRUPT, T.StringType(), True)])
+    options = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def write_extract(df: DataFrame, path: str) -> None:
     """Write a table as extract files in the format :func:`read_extract` reads."""
     df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)

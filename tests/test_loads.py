@@ -66,6 +66,35 @@ def test_malformed_row_fails_logs_and_stops(spark):
     assert w.current_path("bronze", "crm_sales_details") is None
 
 
+def test_tolerant_load_keeps_rejects(spark):
+    src = _tmp()
+    ex = Extracts(spark, sf_dir("sf0.001")).bronze()
+    for name, df in ex.items():
+        write_extract(df, f"{src}/{name}.csv")
+    bad = _tmp() + "/sales.csv"
+    with open(bad, "w") as f:  # a made-up sales extract: two good rows, one short, one with text in a number
+        f.write("h1,h2,h3,h4,h5,h6,h7,h8,h9\r\nSO1,P1,1,20200101,20200102,20200103,10,1,10\r\n"
+                "SO2,P2\r\nSO3,P3,x,1,2,3,4,5,6\r\nSO4,P4,4,20200101,20200102,20200103,10,1,10\r\n")
+    paths = extract_paths(src)
+    paths["crm_sales_details"] = bad
+    w = Warehouse(spark, _tmp())
+    log = {r.table_name: r.row_count for r in loads.load_bronze(spark, paths, w, "r1", max_errors=5).collect()}
+    assert log["crm_sales_details"] == 2
+    assert w.read("bronze_rejects", "crm_sales_details").count() == 2
+    with pytest.raises(loads.MalformedExtractError):
+        loads.load_bronze(spark, paths, Warehouse(spark, _tmp()), "r2", max_errors=1)
+
+
+def test_strict_date_parsing_raises(spark):
+    from tallyhouse.functions.cleanse import parse_int_date
+    ok = spark.createDataFrame([(20200101,), (0,), (123,)], "d int")
+    assert ok.select(parse_int_date("d", strict=True)).count() == 3
+    assert ok.select(parse_int_date("d", strict=True).alias("x")).where("x is not null").count() == 1
+    bad = spark.createDataFrame([(20200230,)], "d int")
+    with pytest.raises(Exception):
+        bad.select(parse_int_date("d", strict=True)).collect()
+
+
 def test_extract_line_parser(spark):
     # made-up extract lines: good, short, long, text in a number, bad date, quoted comma, empty fields
     lines = [
