@@ -77,7 +77,15 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
     """
     c = col_(c)
     text = c.cast("string")
-    parsed = F.when((F.length(text) == 8) & (c > 0), F.try_to_date(text, "yyyyMMdd"))
+    # Integer arithmetic instead of text parsing: split yyyyMMdd, check the
+    # month and the day against that month's length, then build the date.
+    # Each step runs only where the previous one held, so nothing can raise.
+    year, month, day = F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"), (c % 100).cast("int")
+    eight_digits = (c >= 10000000) & (c <= 99999999)
+    month_ok = eight_digits & month.between(1, 12)
+    month_len = F.when(month_ok, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    day_ok = month_ok & (day >= 1) & (day <= month_len)
+    parsed = F.when(day_ok, F.make_date(year, month, day))
     if not strict:
         return parsed
     bad = (F.length(text) == 8) & parsed.isNull()
