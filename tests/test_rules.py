@@ -73,3 +73,25 @@ def test_prefer_master(spark):
                                "i int, m string, f string")
     got = [r[0] for r in df.orderBy("i").select(C.prefer_master("m", "f")).collect()]
     assert got == ["Male", "Female", "N/A", "N/A"]
+
+
+def _reference_date(v):
+    """yyyyMMdd by the calendar, in plain Python."""
+    if v is None or v <= 0 or len(str(v)) != 8:
+        return None
+    try:
+        return dt.date(v // 10000, v // 100 % 100, v % 100)
+    except ValueError:
+        return None
+
+
+def test_parse_int_date_matches_calendar_on_random_values(spark):
+    import random
+    rng = random.Random(7)
+    values = [rng.randint(-99_999_999, 999_999_999) for _ in range(3000)]
+    values += [rng.randint(10_000_101, 99_991_231) for _ in range(3000)]
+    values += [y * 10000 + m * 100 + d for y in (1900, 2000, 2023, 2024, 9999) for m in range(0, 14)
+               for d in (0, 1, 28, 29, 30, 31, 32)]
+    values += [None, 0, -1, 1, 10_000_000, 99_999_999, 2_147_483_647, -2_147_483_648]
+    got = _apply(spark, values, C.parse_int_date, "int")
+    assert got == [_reference_date(v) for v in values]
