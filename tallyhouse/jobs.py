@@ -177,6 +177,11 @@ def check_fact_fanout(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return _q.check_fact_fanout(load_gold(spark, extracts_dir))
 
 
+def check_location_conflicts(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """ERP location ids whose repeated rows disagree on the country."""
+    return _q.check_location_conflicts(load_silver(spark, extracts_dir))
+
+
 def check_text_width(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return _q.check_text_width(Extracts(spark, extracts_dir).bronze())
 

@@ -186,6 +186,22 @@ def check_fact_fanout(gold: Gold) -> DataFrame:
                          (F.coalesce("fact_rows", F.lit(0)) - F.coalesce("sales_rows", F.lit(0))).alias("extra_rows"))
 
 
+def check_location_conflicts(silver: Silver) -> DataFrame:
+    """ERP location ids (compared by ``match_key``) whose rows name different countries.
+
+    Each such id makes the customer dimension carry one row per country.  One
+    row per id group: its smallest spelling, the rows, and the distinct
+    standardised countries, sorted (a set bounded by the number of countries,
+    not by the rows).  NULL ids are not reported; a NULL country counts as a value.
+    """
+    loc = silver.locations.where(F.col("cid").isNotNull())
+    per_id = loc.groupBy(match_key("cid").alias("__k")).agg(
+        F.min("cid").alias("cid"), F.count(F.lit(1)).alias("location_rows"),
+        F.array_sort(F.collect_set(F.coalesce("cntry", F.lit("")))).alias("countries"),
+        F.count_distinct(F.coalesce("cntry", F.lit(""))).alias("country_count"))
+    return per_id.where(F.col("country_count") > 1).select("cid", "location_rows", "countries")
+
+
 def check_text_width(bronze: dict[str, DataFrame], width: int = TEXT_WIDTH) -> DataFrame:
     """Text columns holding values longer than ``width`` code points, per table.
 
@@ -403,6 +419,10 @@ def _profile_sql() -> str:
 
 
 CHECK_BODIES["check_text_width"] = _width_sql()
+CHECK_BODIES["check_location_conflicts"] = f"""
+SELECT min(cid) AS cid, count(*) AS location_rows, list_sort(list_distinct(list(coalesce(cntry, '')))) AS countries
+FROM silver_locations WHERE cid IS NOT NULL GROUP BY {_mk('cid')}
+HAVING count(DISTINCT coalesce(cntry, '')) > 1"""
 CHECK_BODIES["bronze_profile"] = _profile_sql()
 
 #: Complete DuckDB queries, one per check.
