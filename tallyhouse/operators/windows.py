@@ -80,9 +80,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, total_n
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data; it only merges adjacent ranges, so their order holds.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.select(F.spark_partition_id().alias("__pid"),
                            F.monotonically_increasing_id().alias("__pos"), *cols)
     # Stored as a table in the shared folder (not a checkpoint) so that later
@@ -91,7 +93,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, total_n
     path = new_work_dir(spark, "numbered")
     tagged.write.parquet(path)
     stored = spark.read.parquet(path)
-    # One row per partition (a bound fixed by ``n``, not by the data): the
+    # One row per partition (at most the configured shuffle partitions, which
+    # adaptive execution only merges; a bound set by configuration, not data): the
     # running offsets are computed on the driver and applied as literals, so
     # the numbering itself is a plain projection over the stored rows.
     counts = sorted(stored.groupBy("__pid").agg(F.count(F.lit(1)).alias("n"), F.min("__pos").alias("first"))

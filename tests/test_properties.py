@@ -26,6 +26,13 @@ def test_surrogate_key_equals_row_number_under_any_partitioning(spark):
     for parts in (1, 3, 8, 17):
         got = {r.c: r.k for r in surrogate_key(df.repartition(parts), order, "k", partitions=parts).collect()}
         assert got == want
+    # partition count left to adaptive execution, which merges adjacent ranges
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        got = {r.c: r.k for r in surrogate_key(df.repartition(7), order, "k").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == want
 
 
 def test_ntile_from_row_number(spark):
