@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleanse import run_time
 from ..schemas import EXTRACTS
+from ..sources import extract_lines as X
 from ..sources.csv_extract import CORRUPT, read_extract, read_extract_permissive
 from ..sources.warehouse import TableLoad, Warehouse
 from . import quality
@@ -156,7 +157,6 @@ def ingest_extract_lines(lines: DataFrame, warehouse: Warehouse, batch_id: str)
     shared folder) before good and rejected lines are separated, so both
     sides and the counts come from the same parse.  Returns per-file counts.
     """
-    from ..sources import extract_lines as X
     parsed = {layout: df.checkpoint(eager=True) for layout, df in X.parse_extract_lines(lines).items()}
     for layout, df in parsed.items():
         if layout is None:
@@ -195,9 +195,8 @@ def _field_ok(i: int, dtype: str) -> str:
 
 
 def _ingest_sql() -> str:
-    from ..sources.extract_lines import LAYOUTS
     cases = []
-    for marker, cols in LAYOUTS.items():
+    for marker, cols in X.LAYOUTS.items():
         checks = " AND ".join([f"len(f) = {len(cols)}"] + [_field_ok(i, t) for i, (_, t) in enumerate(cols)])
         cases.append(f"WHEN contains(file_name, '{marker}') THEN ({checks})")
     good = "CASE " + " ".join(cases) + " ELSE false END"
