@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -12,36 +14,68 @@ from .gold import Gold
 from .reports import month_index, whole_years
 
 
-def monthly_revenue_forecast(gold: Gold, horizon: int = 3) -> DataFrame:
-    """Next ``horizon`` months of revenue per category from a linear trend.
+#: Smallest t-statistic at which a fitted monthly trend is used.
+MIN_TREND_T = 2.0
 
-    Monthly revenue per category is fitted with an ordinary least-squares line
-    over the month index (``regr_slope`` / ``regr_intercept``, computed as
-    mergeable aggregates, so each category needs one pass and no Python).
-    Months with no sales count as zero revenue, so gaps pull the trend down.
-    Categories with fewer than two months of history get a flat forecast at
-    their only month's revenue.
-    """
+
+def monthly_revenue(gold: Gold) -> DataFrame:
+    """Revenue per (category, month) over fact rows with an order date and a known product."""
     f = gold.sales.where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
     f = f.join(gold.products.select("product_key", "category"), "product_key")
-    monthly = f.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
+    return f.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("revenue"))
+
+
+def monthly_revenue_forecast(gold: Gold, horizon: int = 3, until: _dt.date | None = None,
+                             window_months: int = 24) -> DataFrame:
+    """Next ``horizon`` months of revenue per category from a linear trend.
+
+    Monthly revenue per category over its last ``window_months`` months of
+    history is fitted with an ordinary least-squares line over the month index
+    (``regr_slope`` / ``regr_intercept``, computed as mergeable aggregates, so
+    each category needs one pass and no Python).  The window keeps a sparse
+    distant past (such as a few back-dated orders) from bending the trend.
+    Months with no sales inside the window count as zero revenue.
+    The slope is kept only where it is significant (at least ``MIN_TREND_T``
+    standard errors from zero); otherwise the forecast is flat at the window's
+    mean, which is also what a category with two months or fewer gets.  With ``until``, only months before that date
+    form the history (for backtesting against the months that follow).
+    """
+    monthly = monthly_revenue(gold)
+    if until is not None:
+        monthly = monthly.where(F.col("month") < F.lit(until))
     # Fill the calendar between each category's first and last month with zeros.
-    span = monthly.groupBy("category").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    span = (monthly.groupBy("category").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+            .withColumn("first", F.greatest("first", F.add_months("last", 1 - window_months))))
     calendar = span.select("category", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    filled = calendar.join(monthly, ["category", "month"], "left").fillna(0.0, ["revenue"])
+    # NULL is an ordinary category here, so the join matches it null-safely.
+    m = monthly.select(F.col("category").alias("__cat"), F.col("month").alias("__month"), "revenue")
+    filled = (calendar.join(m, calendar["category"].eqNullSafe(m["__cat"]) & (calendar["month"] == m["__month"]),
+                            "left")
+              .select("category", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+    # calendar holds one row per category and month: its size is set by the
+    # window, not by the number of sales
     t = month_index(F.col("month")).cast("double")
     fit = filled.groupBy("category").agg(
         F.regr_slope("revenue", t).alias("slope"), F.regr_intercept("revenue", t).alias("intercept"),
+        F.regr_sxx("revenue", t).alias("sxx"), F.regr_syy("revenue", t).alias("syy"),
+        F.regr_sxy("revenue", t).alias("sxy"),
         F.count(F.lit(1)).alias("history_months"), F.max("month").alias("last_month"),
         F.avg("revenue").alias("mean_revenue"))
-    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    # Keep the slope only where it is significant: |slope / standard error| >= 2.
+    n = F.col("history_months")
+    residual = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
+    std_err = F.sqrt(F.try_divide(F.try_divide(residual, n - 2), F.col("sxx")))
+    significant = (n > 2) & F.col("slope").isNotNull() & (
+        (std_err == 0) | (F.abs(F.col("slope")) >= MIN_TREND_T * std_err))
+    slope = F.when(significant, F.col("slope")).otherwise(F.lit(0.0))
+    steps = fit.select("*", slope.alias("used_slope"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     month = F.add_months("last_month", F.col("horizon"))
     trend = F.col("intercept") + F.col("slope") * month_index(month).cast("double")
-    value = F.when(F.col("slope").isNull(), F.col("mean_revenue")).otherwise(trend)
+    value = F.when(F.col("used_slope") != 0, trend).otherwise(F.col("mean_revenue"))
     return steps.select("category", month.alias("forecast_month"), F.col("horizon").cast("int"),
                         F.greatest(value, F.lit(0.0)).alias("forecast_sales"),
-                        F.coalesce("slope", F.lit(0.0)).alias("trend_per_month"),
+                        F.col("used_slope").alias("trend_per_month"),
                         F.col("history_months").cast("bigint"))
 
 
