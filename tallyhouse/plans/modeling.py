@@ -82,13 +82,11 @@ def monthly_revenue_forecast(gold: Gold, horizon: int = 3, until: _dt.date | Non
 CLUSTER_FEATURES = ("recency_days", "frequency", "monetary", "lifespan_months", "age")
 
 
-def customer_clusters(gold: Gold, k: int = 4, seed: int = 42) -> DataFrame:
-    """Group buying customers into ``k`` behavioural clusters with k-means.
+def customer_features(gold: Gold) -> DataFrame:
+    """Behaviour features of every buying customer, one row per customer_key.
 
-    Features per customer: days since the last order, distinct orders, total
-    spend, months between first and last order, and age (missing ages are
-    imputed with the median).  Features are standardised so no unit dominates.
-    Training and assignment are Spark ML jobs over the customer table.
+    Days since the last order, distinct orders, total spend, months between
+    first and last order, and age at the run date (NULL when unknown).
     """
     d = F.lit(gold.silver.as_of.date())
     f = gold.sales.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
@@ -99,12 +97,27 @@ def customer_clusters(gold: Gold, k: int = 4, seed: int = 42) -> DataFrame:
         (F.max(month_index(F.col("order_date"))) - F.min(month_index(F.col("order_date")))).cast("double")
         .alias("lifespan_months"))
     ages = gold.customers.select("customer_key", whole_years(F.col("birthdate"), d).cast("double").alias("age"))
-    table = per.join(ages, "customer_key", "left")
-    pipeline = Pipeline(stages=[
+    return per.join(ages, "customer_key", "left")
+
+
+def cluster_pipeline(k: int = 4, seed: int = 42) -> Pipeline:
+    """Median-impute age, standardise the features, then k-means."""
+    return Pipeline(stages=[
         Imputer(inputCols=["age"], outputCols=["age_filled"], strategy="median"),
         VectorAssembler(inputCols=[*CLUSTER_FEATURES[:-1], "age_filled"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(table)
+
+
+def customer_clusters(gold: Gold, k: int = 4, seed: int = 42) -> DataFrame:
+    """Group buying customers into ``k`` behavioural clusters with k-means.
+
+    Features per customer are those of :func:`customer_features`, missing ages
+    imputed with the median and every feature standardised so no unit
+    dominates.  Training and assignment are Spark ML jobs over the customer
+    table.
+    """
+    table = customer_features(gold)
+    model = cluster_pipeline(k, seed).fit(table)
     return model.transform(table).select("customer_key", F.col("cluster").cast("int"), *CLUSTER_FEATURES)

@@ -128,3 +128,26 @@ def test_forecast_backtest_on_held_out_months(spark):
             base.append(abs(naive[r.category] - v) / v)
     assert len(ours) == 3 * len(history)
     assert sum(ours) / len(ours) <= 1.25 * sum(base) / len(base)
+
+
+def test_clusters_hold_on_unseen_customers(spark):
+    """Fit on about 80% of the buyers; on the other 20%, four clusters must
+    explain far more spread than one, and points must sit closer to their own
+    cluster than to the next (positive silhouette)."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    from tallyhouse.plans import modeling
+    table = modeling.customer_features(jobs.load_gold(spark, sf_dir("sf0.1")))
+    held = F.pmod(F.xxhash64("customer_key"), F.lit(5)) == 0
+    train, test = table.where(~held), table.where(held)
+
+    model = modeling.cluster_pipeline(4).fit(train)
+    scored = model.transform(test)
+    centers = model.stages[-1].clusterCenters()
+    rows = scored.select("features", "cluster").collect()
+    # standardised on the training rows, so one cluster would sit at the origin
+    one = sum(float((r.features.toArray() ** 2).sum()) for r in rows) / len(rows)
+    four = sum(float(((r.features.toArray() - centers[r.cluster]) ** 2).sum()) for r in rows) / len(rows)
+    assert four < 0.6 * one
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(scored)
+    assert silhouette > 0.2
