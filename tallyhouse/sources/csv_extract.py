@@ -22,7 +22,8 @@ CORRUPT = "_corrupt_record"
 #: Reader options.  ``nullValue`` is a character no extract holds: the parser
 #: substitutes it for unquoted empty fields only, so those become NULL while a
 #: quoted empty field stays ''.  ``multiLine`` lets quoted values span line
-#: breaks (each file is then parsed by one task; extracts arrive as many files).
+#: breaks; each file is then parsed by one task, so extracts should arrive as
+#: many files, or be read with ``multiline=False`` when no value holds a break.
 READ_OPTIONS = {
     "header": "true",
     "enforceSchema": "true",
@@ -51,16 +52,24 @@ WRITE_OPTIONS = {
 }
 
 
-def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one extract (a file or a folder of files) with its fixed schema."""
-    return spark.read.schema(BRONZE[name]).options(**READ_OPTIONS).csv(path)
+def _options(multiline: bool) -> dict[str, str]:
+    return {**READ_OPTIONS, "multiLine": "true" if multiline else "false"}
 
 
-def read_extract_permissive(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+    """Read one extract (a file or a folder of files) with its fixed schema.
+
+    ``multiline=False`` lets Spark split large files across tasks; use it only
+    for extracts whose quoted values never hold a line break.
+    """
+    return spark.read.schema(BRONZE[name]).options(**_options(multiline)).csv(path)
+
+
+def read_extract_permissive(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
     """Read one extract keeping malformed rows: their raw text lands in
     ``_corrupt_record`` and their fields are NULL."""
     schema = T.StructType([*BRONZE[name].fields, T.StructField(CORRUPT, T.StringType(), True)])
-    options = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    options = {**_options(multiline), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     return spark.read.schema(schema).options(**options).csv(path)
 
 

@@ -33,6 +33,17 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert rows_of_spark(read_extract(spark, path, "erp_px_cat_g1v2")) == rows_of_spark(df)
 
 
+def test_split_reading_matches_whole_file_reading(spark):
+    # made-up rows without line breaks in any value
+    rows = [(f"id{i}", f"cat {i % 7}", " sub " if i % 3 else "", None if i % 5 else "Yes") for i in range(2000)]
+    df = spark.createDataFrame(rows, BRONZE["erp_px_cat_g1v2"])
+    path = _tmp() + "/cat.csv"
+    write_extract(df.repartition(3), path)
+    whole = read_extract(spark, path, "erp_px_cat_g1v2")
+    split = read_extract(spark, path, "erp_px_cat_g1v2", multiline=False)
+    assert rows_of_spark(split) == rows_of_spark(whole) == rows_of_spark(df)
+
+
 def test_bronze_load_equals_sources_and_reruns_replace(spark):
     ex = Extracts(spark, sf_dir("odd")).bronze()
     src = _tmp()
