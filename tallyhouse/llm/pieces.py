@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-MAX_PIECES = 400_000
+MAX_PIECES = 1_000_000
 
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
