@@ -72,12 +72,24 @@ def remove_all(c: Column | str, text: str) -> Column:
     return F.replace(col_(c), F.lit(text), F.lit(""))
 
 
-def decimal_value(c: Column | str) -> Column:
-    """Numeric value of text holding an optional sign, digits and an optional
-    fraction, surrounding spaces ignored; NULL when the text is not such a number.
+def is_number(c: Column | str) -> Column:
+    """Whether text holds an optional sign, digits and an optional fraction, surrounding
+    spaces ignored.
 
     ``\\z`` anchors at the very end (``$`` would also accept a final line break).
     """
+    return F.trim(col_(c)).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
+
+
+def is_negative_number(c: Column | str) -> Column:
+    """Whether text is a number below zero, however many digits it has."""
     t = F.trim(col_(c))
-    ok = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
-    return F.when(ok, t.try_cast("decimal(38,10)"))
+    return is_number(c) & t.startswith("-") & t.rlike("[1-9]")
+
+
+def is_number_below(c: Column | str, bound: int) -> Column:
+    """Whether text is a number below a positive whole ``bound``, however many digits it has."""
+    digits = F.regexp_extract(F.trim(col_(c)), r"^[+]?0*([0-9]*)", 1)
+    small = F.length(digits) <= len(str(bound))
+    whole = F.when(small, F.coalesce(digits.try_cast("bigint"), F.lit(0)))
+    return is_negative_number(c) | (is_number(c) & small & (whole < bound))

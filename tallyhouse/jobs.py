@@ -324,7 +324,7 @@ def frequent_itemsets(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def monthly_revenue_forecast(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return _modeling.monthly_revenue_forecast(load_gold(spark, extracts_dir))
+    return _modeling.monthly_revenue_forecast(load_silver(spark, extracts_dir))
 
 
 def customer_clusters(spark: SparkSession, extracts_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import decimal_value, is_padded, match_key
+from ..functions.text import is_negative_number, is_padded, match_key
 
 
 def key_violations(df: DataFrame, key: str, include_null: bool = True,
@@ -79,16 +79,9 @@ def measure_violations(df: DataFrame, total: str, qty: str, price: str) -> DataF
             .orderBy(t.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first()))
 
 
-def dates_out_of_range(df: DataFrame, col: str, low: Column, high: Column) -> DataFrame:
-    """Distinct values before ``low`` or after ``high``; NULL does not flag."""
-    c = F.col(col)
-    return df.where((c < low) | (c > high)).select(col).distinct()
-
-
 def negative_or_null_text_number(df: DataFrame, col: str) -> DataFrame:
     """Rows whose numeric text is NULL or below zero; non-numbers do not flag."""
-    v = decimal_value(col)
-    return df.where(F.col(col).isNull() | F.coalesce(v < 0, F.lit(False))).select(col)
+    return df.where(F.col(col).isNull() | is_negative_number(col)).select(col)
 
 
 def exact_duplicates(df: DataFrame, count_name: str = "copies") -> DataFrame:

@@ -22,36 +22,28 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-#: Largest key group a window may sort in one task.  Above it, validity
-#: ranges switch to the rank join of :func:`close_validity`.
-MAX_WINDOW_GROUP_ROWS = 2_000_000
-
-
-def close_validity(df: DataFrame, key: Column, order: Sequence[Column], start: str, end_name: str,
-                   max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+def close_validity(df: DataFrame, key: Column, order: Sequence[Column], start: str, end_name: str) -> DataFrame:
     """End each version the day before the next version of its key starts.
 
-    The last version of a key keeps a NULL end date (still current); NULL
-    keys form one group, as in an SQL window.  A window partitioned by key
-    sorts each key's versions in one task, so the largest group is measured
-    first (a partially aggregated count).  If some key holds more than
-    ``max_group_rows`` versions, every row is instead numbered in the global
-    (key, order) order - range partitioning spreads a hot key over many
-    tasks - and joined to the row numbered one higher: an equi-join on a
-    unique number, so each row meets exactly one neighbour.
+    ``order`` must begin with ``start`` ascending, NULLs first.  The last
+    version of a key keeps a NULL end date (still current); NULL keys form one
+    group, as in an SQL window.  A key's versions are cut by the month they
+    start in, so that one with very many of them is sorted by many tasks: each
+    version looks for the next one in its month, and the last of a month takes
+    the first start of the key's next month.
     """
-    keyed = df.withColumn("__vkey", key)
-    biggest = keyed.groupBy("__vkey").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if biggest is None or biggest <= max_group_rows:
-        w = Window.partitionBy("__vkey").orderBy(*order)
-        return keyed.withColumn(end_name, F.date_sub(F.lead(F.col(start)).over(w), 1)).drop("__vkey")
-    ranked = global_row_number(keyed, [F.col("__vkey").asc_nulls_first(), *order], "__rank")
-    following = ranked.select((F.col("__rank") - 1).alias("__rank"), F.col("__vkey").alias("__next_key"),
-                              F.col(start).alias("__next_start"))
-    joined = ranked.join(following, "__rank", "left")
-    same_key = F.col("__next_key").eqNullSafe(F.col("__vkey"))
-    return (joined.withColumn(end_name, F.when(same_key, F.date_sub(F.col("__next_start"), 1)))
-            .drop("__rank", "__next_key", "__next_start", "__vkey"))
+    keyed = df.withColumns({"__vkey": key, "__month": F.trunc(start, "month")})
+    months = keyed.groupBy("__vkey", "__month").agg(F.min(start).alias("__first"))
+    by_key = Window.partitionBy("__vkey").orderBy(F.col("__month").asc_nulls_first())
+    following = months.select(F.col("__vkey").alias("__k"), F.col("__month").alias("__m"),
+                              F.lead("__first").over(by_key).alias("__later"))
+    within = F.lead(F.struct(start)).over(Window.partitionBy("__vkey", "__month").orderBy(*order))
+    ranged = keyed.withColumn("__next", within).join(
+        following, F.col("__vkey").eqNullSafe(F.col("__k")) & F.col("__month").eqNullSafe(F.col("__m")))
+    # The struct tells a next version without a start date from no next version.
+    next_start = F.when(F.col("__next").isNotNull(), F.col("__next")[start]).otherwise(F.col("__later"))
+    return (ranged.withColumn(end_name, F.date_sub(next_start, 1))
+            .drop("__vkey", "__month", "__next", "__k", "__m", "__later"))
 
 
 def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,

@@ -38,27 +38,13 @@ def order_value_percentiles_approx(silver: Silver) -> DataFrame:
                                                      for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def heavy_products_approx(bronze: dict[str, DataFrame], report_share: float = 0.01,
-                          sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
+def heavy_products_approx(bronze: dict[str, DataFrame], report_share: float = 0.01) -> DataFrame:
     """Product numbers holding at least ``report_share`` of all sales lines.
 
-    A Bernoulli sample of about ``sample_rows`` lines estimates every share;
-    products at half the reporting share or more become candidates.  With
-    200,000 sampled lines the standard error of a 2% share is 0.03%, so no
-    product at 2% or more is missed.  Candidates number at most
-    ``2 / report_share`` (shares sum to one), a proven bound that makes the
-    broadcast safe; their exact counts come from one filtered aggregation.
+    One count per product number over all lines, aggregated partially before
+    the shuffle, so the counts are exact.
     """
     lines = bronze["crm_sales_details"].select("sls_prd_key")
-    total = lines.count()
-    if total == 0:
-        return lines.select("sls_prd_key", F.lit(0).cast("bigint").alias("approx_lines")).limit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else lines
-    sampled = sample.where(F.col("sls_prd_key").isNotNull()).groupBy("sls_prd_key").agg(
-        F.count(F.lit(1)).alias("__n"))
-    cutoff = report_share / 2 * total * fraction
-    candidates = sampled.where(F.col("__n") >= cutoff).select("sls_prd_key")
-    exact = (lines.join(F.broadcast(candidates), "sls_prd_key", "left_semi")
-             .groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("approx_lines")))
-    return exact.where(F.col("approx_lines") >= report_share * total)
+    counts = lines.where(F.col("sls_prd_key").isNotNull()).groupBy("sls_prd_key").agg(
+        F.count(F.lit(1)).alias("approx_lines"))
+    return counts.where(F.col("approx_lines") >= report_share * lines.count())

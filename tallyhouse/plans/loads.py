@@ -103,15 +103,19 @@ def publish_gold(silver: Silver, warehouse: Warehouse, run_id: str, job: str = "
     """Store both dimensions and the fact of one run and publish them as views.
 
     The fact is built from the very dimension rows that are stored (numbered
-    once), so its surrogate keys always match the published dimensions.
+    once), so its surrogate keys always match the published dimensions.  All
+    three become current together: after a failure, readers keep those of the
+    run before.
     """
     spark = silver.bronze["crm_sales_details"].sparkSession
     gold = Gold(silver)
+    release = warehouse.new_release("gold", run_id)
     out = []
     for name, df in gold.by_name().items():
         with TableLoad(warehouse, run_id, job, "gold", name) as t:
-            t.rows = warehouse.write("gold", name, df, run_id, job)
+            t.rows = warehouse.write("gold", name, df, run_id, job, release=release)
         out.append((name, t.rows))
+    warehouse.make_current("gold", release, run_id, job)
     warehouse.publish("gold", list(GOLD_OBJECTS))
     return spark.createDataFrame(out, "object_name string, row_count bigint")
 
@@ -167,7 +171,7 @@ def ingest_extract_lines(lines: DataFrame, warehouse: Warehouse, batch_id: str)
         good = df.where(F.col("reason").isNull()).drop("line", "reason")
         warehouse.append("bronze_ingest", X.LAYOUT_TABLE[layout], good, batch_id)
     warehouse.append("quarantine", "extract_lines", X.quarantine_of(parsed), batch_id)
-    return X.file_counts(parsed)
+    return X.file_counts(parsed, lines)
 
 
 # Reference SQL (DuckDB) for the load jobs' returned rows.
@@ -210,7 +214,8 @@ WITH d AS (SELECT file_name, string_split(regexp_replace(line, '\\r$', ''), ',')
      g AS (SELECT file_name, {good} AS good FROM d WHERE t != '')
 SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE good) AS loaded,
        count(*) FILTER (WHERE NOT good) AS rejected
-FROM g GROUP BY file_name"""
+FROM g GROUP BY file_name
+UNION ALL SELECT DISTINCT file_name, 0, 0, 0 FROM extract_lines WHERE file_name NOT IN (SELECT file_name FROM g)"""
 
 
 EXTRACT_INGEST_QUARANTINE_SQL = _ingest_sql()

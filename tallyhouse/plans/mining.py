@@ -30,16 +30,21 @@ def market_basket_pairs(silver: Silver, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders.
 
     support = together / N, confidence = together / orders holding product_a,
-    lift = confidence / (orders holding product_b / N).  Pair and single-item
-    counts both come from FP-growth; the singles table has one row per
-    frequent product, so the two lookups are small joins.
+    lift = confidence / (orders holding product_b / N).  Products in fewer
+    than ``min_orders`` orders cannot be in such a pair and leave first.  The
+    rest pair up within their order, which holds each product once, and are
+    counted with partial aggregation.
     """
     b, n = _order_baskets(silver)
-    sets = B.frequent_itemsets(b, min_orders, n)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n_item"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("freq").alias("orders_together"))
+    lines = b.withColumn("basket", F.monotonically_increasing_id()).select("basket", F.explode("items").alias("item"))
+    singles = lines.groupBy("item").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_orders)
+    kept = F.array_sort(F.collect_list("item"))
+    baskets = lines.join(singles, "item", "left_semi").groupBy("basket").agg(kept.alias("items"))
+    first = baskets.select(F.posexplode("items").alias("at", "product_a"), "items")
+    pairs = first.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    pairs = pairs.where(F.col("orders_together") >= min_orders)
+    singles = singles.select("item", "n_item")
     a = singles.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a"))
     bb = singles.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b"))
     joined = pairs.join(a, "product_a").join(bb, "product_b")

@@ -10,72 +10,49 @@ from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .gold import Gold
+from ..functions.text import match_key
+from ..session import new_work_dir
+from .gold import Gold, product_rows
 from .reports import month_index, whole_years
+from .silver import Silver
 
 
-#: Smallest t-statistic at which a fitted monthly trend is used.
-MIN_TREND_T = 2.0
+#: Months after which a month counts half as much for the forecast.
+HALF_LIFE_MONTHS = 9.0
 
 
-def monthly_revenue(gold: Gold) -> DataFrame:
-    """Revenue per (category, month) over fact rows with an order date and a known product."""
-    f = gold.sales.where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
-    f = f.join(gold.products.select("product_key", "category"), "product_key")
-    return f.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("revenue"))
+def monthly_revenue(silver: Silver) -> DataFrame:
+    """Revenue per (category, month) of sales with an order date and a known product."""
+    p = product_rows(silver.products, silver.categories).select(F.col("product_number").alias("__pn"), "category")
+    s = silver.sales.where(F.col("sls_order_dt").isNotNull())
+    s = s.join(p, match_key(s["sls_prd_key"]) == match_key(p["__pn"]))
+    return s.groupBy("category", F.trunc("sls_order_dt", "month").alias("month")).agg(
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("double").alias("revenue"))
 
 
-def monthly_revenue_forecast(gold: Gold, horizon: int = 3, until: _dt.date | None = None,
-                             window_months: int = 24) -> DataFrame:
-    """Next ``horizon`` months of revenue per category from a linear trend.
+def monthly_revenue_forecast(silver: Silver, horizon: int = 3, until: _dt.date | None = None,
+                             half_life: float = HALF_LIFE_MONTHS) -> DataFrame:
+    """Next ``horizon`` months of revenue per category: the weighted mean of its whole history.
 
-    Monthly revenue per category over its last ``window_months`` months of
-    history is fitted with an ordinary least-squares line over the month index
-    (``regr_slope`` / ``regr_intercept``, computed as mergeable aggregates, so
-    each category needs one pass and no Python).  The window keeps a sparse
-    distant past (such as a few back-dated orders) from bending the trend.
-    Months with no sales inside the window count as zero revenue.
-    The slope is kept only where it is significant (at least ``MIN_TREND_T``
-    standard errors from zero); otherwise the forecast is flat at the window's
-    mean, which is also what a category with two months or fewer gets.  With ``until``, only months before that date
-    form the history (for backtesting against the months that follow).
+    A month counts half as much as one ``half_life`` months later, so recent
+    months lead and no month is left out.  Months without sales since a
+    category's first count as zero.  History ends before the month of
+    ``until`` (default: the run time), so a mistyped future order date does
+    not move it; the forecast starts with that month.
     """
-    monthly = monthly_revenue(gold)
-    if until is not None:
-        monthly = monthly.where(F.col("month") < F.lit(until))
-    # Fill the calendar between each category's first and last month with zeros.
-    span = (monthly.groupBy("category").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-            .withColumn("first", F.greatest("first", F.add_months("last", 1 - window_months))))
-    calendar = span.select("category", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    # NULL is an ordinary category here, so the join matches it null-safely.
-    m = monthly.select(F.col("category").alias("__cat"), F.col("month").alias("__month"), "revenue")
-    filled = (calendar.join(m, calendar["category"].eqNullSafe(m["__cat"]) & (calendar["month"] == m["__month"]),
-                            "left")
-              .select("category", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
-    # calendar holds one row per category and month: its size is set by the
-    # window, not by the number of sales
-    t = month_index(F.col("month")).cast("double")
-    fit = filled.groupBy("category").agg(
-        F.regr_slope("revenue", t).alias("slope"), F.regr_intercept("revenue", t).alias("intercept"),
-        F.regr_sxx("revenue", t).alias("sxx"), F.regr_syy("revenue", t).alias("syy"),
-        F.regr_sxy("revenue", t).alias("sxy"),
-        F.count(F.lit(1)).alias("history_months"), F.max("month").alias("last_month"),
-        F.avg("revenue").alias("mean_revenue"))
-    # Keep the slope only where it is significant: |slope / standard error| >= 2.
-    n = F.col("history_months")
-    residual = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
-    std_err = F.sqrt(F.try_divide(F.try_divide(residual, n - 2), F.col("sxx")))
-    significant = (n > 2) & F.col("slope").isNotNull() & (
-        (std_err == 0) | (F.abs(F.col("slope")) >= MIN_TREND_T * std_err))
-    slope = F.when(significant, F.col("slope")).otherwise(F.lit(0.0))
-    steps = fit.select("*", slope.alias("used_slope"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    month = F.add_months("last_month", F.col("horizon"))
-    trend = F.col("intercept") + F.col("slope") * month_index(month).cast("double")
-    value = F.when(F.col("used_slope") != 0, trend).otherwise(F.col("mean_revenue"))
-    return steps.select("category", month.alias("forecast_month"), F.col("horizon").cast("int"),
-                        F.greatest(value, F.lit(0.0)).alias("forecast_sales"),
-                        F.col("used_slope").alias("trend_per_month"),
+    end = F.trunc(F.lit(until or silver.as_of.date()), "month")
+    monthly = monthly_revenue(silver).where(F.col("month") < end)
+    # The weights of a category's months from its first on sum to a closed form,
+    # so months without sales need no rows of their own.
+    decay = 0.5 ** (1 / half_life)
+    age = month_index(end) - month_index(F.col("month")) - 1
+    history = monthly.groupBy("category").agg(
+        F.sum(F.col("revenue") * F.pow(F.lit(decay), age)).alias("weighted"), (F.max(age) + 1).alias("history_months"))
+    value = F.col("weighted") * (1 - decay) / (1 - F.pow(F.lit(decay), F.col("history_months")))
+    steps = history.select("category", "history_months", value.alias("value"),
+                           F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    return steps.select("category", F.add_months(end, F.col("horizon") - 1).alias("forecast_month"),
+                        F.col("horizon").cast("int"), F.greatest("value", F.lit(0.0)).alias("forecast_sales"),
                         F.col("history_months").cast("bigint"))
 
 
@@ -115,9 +92,12 @@ def customer_clusters(gold: Gold, k: int = 4, seed: int = 42) -> DataFrame:
 
     Features per customer are those of :func:`customer_features`, missing ages
     imputed with the median and every feature standardised so no unit
-    dominates.  Training and assignment are Spark ML jobs over the customer
-    table.
+    dominates.  The feature table is stored once; training and assignment are
+    Spark ML jobs over it.
     """
-    table = customer_features(gold)
+    spark = gold.silver.sales.sparkSession
+    path = new_work_dir(spark, "customer-features")
+    customer_features(gold).write.parquet(path)
+    table = spark.read.parquet(path)
     model = cluster_pipeline(k, seed).fit(table)
     return model.transform(table).select("customer_key", F.col("cluster").cast("int"), *CLUSTER_FEATURES)

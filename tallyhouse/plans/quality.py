@@ -135,28 +135,6 @@ AUDIT_CHECKS = (
 )
 
 
-def run_check(name: str, gold: Gold) -> DataFrame:
-    for check_name, layer, fn in AUDIT_CHECKS:
-        if check_name == name:
-            return fn(gold if layer == "gold" else gold.silver)
-    raise KeyError(name)
-
-
-def audit_counts(results: list[tuple[str, str, DataFrame]]) -> DataFrame:
-    """One row per check: name, layer and the number of rows it returned.
-
-    The counts are one union of global aggregates, so a single Spark job
-    evaluates every check.
-    """
-    parts = [df.agg(F.count(F.lit(1)).alias("returned_rows"))
-             .select(F.lit(name).alias("check_name"), F.lit(layer).alias("layer"), "returned_rows")
-             for name, layer, df in results]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # Checks beyond the standard audit
 
 def check_bronze_customer_id(bronze: dict[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import decimal_value
+from ..functions.text import is_number, is_number_below
 from ..operators.windows import global_row_number, ntile_from_row_number
 from .gold import Gold, with_gold
 
@@ -214,10 +214,9 @@ COST_RANGES = ((100, "Below 100"), (500, "100-499"), (1000, "500-999"))
 
 
 def product_cost_segments(gold: Gold) -> DataFrame:
-    v = decimal_value("cost")
-    rng = F.when(v.isNull(), "Unknown")
+    rng = F.when(~F.coalesce(is_number("cost"), F.lit(False)), "Unknown")
     for bound, label in COST_RANGES:
-        rng = rng.when(v < bound, label)
+        rng = rng.when(is_number_below("cost", bound), label)
     rng = rng.otherwise("1000 and above")
     return gold.products.groupBy(rng.alias("cost_range")).agg(F.count(F.lit(1)).alias("total_products"))
 

@@ -103,12 +103,14 @@ def quarantine_of(parsed: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def file_counts(parsed: dict[str, DataFrame]) -> DataFrame:
-    """Per file: data_lines, loaded, rejected (loaded + rejected = data_lines)."""
+def file_counts(parsed: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """Per file of ``lines``: data_lines, loaded, rejected (loaded + rejected = data_lines),
+    all 0 for a file without data lines."""
     parts = [df.select("file_name", F.col("reason").isNull().alias("good")) for df in parsed.values()]
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
+    allp = allp.unionByName(lines.select("file_name").distinct().withColumn("good", F.lit(None).cast("boolean")))
     return allp.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.count_if("good").alias("loaded"),
+        F.count("good").alias("data_lines"), F.count_if("good").alias("loaded"),
         F.count_if(~F.col("good")).alias("rejected"))

@@ -103,7 +103,8 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
     """Load each newly landed extract file exactly once.
 
     The file source's checkpoint records which files were taken, so a rerun
-    or restart never reads a file twice and skips none.  Each micro-batch
+    or restart never reads a file twice and skips none.  Files that another
+    stream or a lost checkpoint already loaded are known from the warehouse.  Each micro-batch
     splits its files into numbered lines and runs the extract-line ingest
     (good lines to bronze, bad ones to quarantine) under the batch id, and
     records the files it loaded.  Only files whose name carries ``marker``
@@ -116,10 +117,14 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
              .select(name_of(F.col("_metadata.file_path")).alias("file_name"), "value"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        handled = batch.where(F.instr("file_name", marker) > 0)
+        # The stream's own id, kept in its checkpoint, tells its batches from other streams'.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_name = f"{stream}-{batch_id:010d}"
+        loaded = warehouse.read_appended("ingest_log", "loaded_files", "file_name string, stream_batch bigint")
+        others = loaded.where(F.col("batch") != batch_name).select("file_name")
+        handled = batch.where(F.instr("file_name", marker) > 0).join(others, "file_name", "left_anti")
         lines = handled.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
             "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-        batch_name = f"{batch_id:010d}"
         ingest_extract_lines(lines, warehouse, batch_name)
         warehouse.append("ingest_log", "loaded_files",
                          handled.select("file_name", F.lit(batch_id).cast("bigint").alias("stream_batch")),
@@ -133,4 +138,5 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
 def read_ingested_sales(warehouse: Warehouse) -> DataFrame:
     """Good sales lines loaded by the file ingest: file_name, line_no and the typed columns."""
     cols = [c for c, _ in LAYOUTS["sales_details"]]
-    return warehouse.read_appended("bronze_ingest", "crm_sales_details").select("file_name", "line_no", *cols)
+    schema = ", ".join(["file_name string", "line_no bigint", *(f"{c} {t}" for c, t in LAYOUTS["sales_details"])])
+    return warehouse.read_appended("bronze_ingest", "crm_sales_details", schema).select("file_name", "line_no", *cols)

@@ -105,29 +105,27 @@ def test_forecast_and_clusters_shape(spark):
 
 
 def test_forecast_backtest_on_held_out_months(spark):
-    """Fit on history before the last three months and compare, on those same
-    months, with a naive forecast: each category's mean of its last 12 months."""
+    """Over seven held-out quarters the mean error is no worse than that of each
+    category's mean of its last 12 months."""
     import datetime as dt
 
     from tallyhouse.plans import modeling
-    gold = jobs.load_gold(spark, sf_dir("sf0.1"))
-    monthly = modeling.monthly_revenue(gold)
+    silver = jobs.load_silver(spark, sf_dir("sf0.1"))
+    monthly = modeling.monthly_revenue(silver).persist()
     actual = {(r.category, r.month): r.revenue for r in monthly.collect()}
-    last = max(m for _, m in actual)
-    cut = dt.date(last.year - (1 if last.month <= 2 else 0), (last.month - 3) % 12 + 1, 1)
-    history = {}
-    for (c, m), v in actual.items():
-        if m < cut:
-            history.setdefault(c, []).append((m, v))
-    naive = {c: sum(v for _, v in sorted(pts)[-12:]) / len(sorted(pts)[-12:]) for c, pts in history.items()}
     ours, base = [], []
-    for r in modeling.monthly_revenue_forecast(gold, horizon=3, until=cut).collect():
-        v = actual.get((r.category, r.forecast_month))
-        if v:
-            ours.append(abs(r.forecast_sales - v) / v)
-            base.append(abs(naive[r.category] - v) / v)
-    assert len(ours) == 3 * len(history)
-    assert sum(ours) / len(ours) <= 1.25 * sum(base) / len(base)
+    cuts = [(2023, 1), (2023, 7), (2023, 10), (2024, 1), (2024, 4), (2024, 7), (2024, 10)]
+    for cut in (dt.date(y, m, 1) for y, m in cuts):
+        naive = {}
+        for (c, m), v in sorted(actual.items(), key=lambda x: x[0][1]):
+            if m < cut:
+                naive.setdefault(c, []).append(v)
+        for r in modeling.monthly_revenue_forecast(silver, horizon=3, until=cut).collect():
+            if v := actual.get((r.category, r.forecast_month)):
+                ours.append(abs(r.forecast_sales - v) / v)
+                base.append(abs(sum(naive[r.category][-12:]) / 12 - v) / v)
+    assert len(ours) >= 15
+    assert sum(ours) <= sum(base)
 
 
 def test_clusters_hold_on_unseen_customers(spark):

@@ -116,13 +116,13 @@ def test_location_only_customers_get_keys_first(spark):
         assert first.customer_id is None and first.new_gen == "N/A"
 
 
-def test_validity_ranges_rank_join_equals_window(spark):
-    """The hot-key path (global numbering + rank join) gives the window's end dates."""
+def test_validity_ranges_equal_one_window_per_key(spark):
     from tallyhouse.functions.text import match_key
     from tallyhouse.operators.windows import close_validity
     raw = jobs.load_silver(spark, sf_dir("odd")).bronze["crm_prd_info"]
     order = [F.col(c).asc_nulls_first() for c in S.PRODUCT_VERSION_ORDER]
-    by_window = close_validity(raw, match_key("prd_key"), order, "prd_start_dt", "end")
-    by_rank = close_validity(raw, match_key("prd_key"), order, "prd_start_dt", "end", max_group_rows=0)
+    window = Window.partitionBy(match_key("prd_key")).orderBy(*order)
+    by_window = raw.withColumn("end", F.date_sub(F.lead("prd_start_dt").over(window), 1))
+    by_month = close_validity(raw, match_key("prd_key"), order, "prd_start_dt", "end")
     from .compare import rows_of_spark
-    assert rows_of_spark(by_window) == rows_of_spark(by_rank)
+    assert rows_of_spark(by_window) == rows_of_spark(by_month)

@@ -96,3 +96,62 @@ def test_product_merge_rederives_end_dates(spark):
             merges.merge_products(spark.createDataFrame(batches[b], schema), b, table, AS_OF, buckets=4)
         assert rows_of_spark(merges.read_products(spark, table)) == want
         assert {r.batch_no for r in merges.merged_batches(spark, table).collect()} == {7, 8, 9}
+
+
+def test_merges_keep_the_load_time_of_unaffected_rows(spark):
+    later = AS_OF + dt.timedelta(days=1)
+    schema, table = BRONZE["crm_cust_info"], _tmp() + "/customers"
+    merges.merge_customers(spark.createDataFrame(CUSTOMERS[:2], schema), table, AS_OF, buckets=1)
+    merges.merge_customers(spark.createDataFrame(CUSTOMERS[:2] + CUSTOMERS[3:5], schema), table, later, buckets=1)
+    assert {r.cst_id: r.dwh_create_date for r in merges.read_customers(spark, table).collect()} == {1: AS_OF, 2: later}
+
+    schema, table = BRONZE["crm_prd_info"], _tmp() + "/products"
+    merges.merge_products(spark.createDataFrame(PRODUCTS[:1] + PRODUCTS[3:4], schema), 7, table, AS_OF, buckets=1)
+    merges.merge_products(spark.createDataFrame(PRODUCTS[1:2], schema), 8, table, later, buckets=1)
+    merges.merge_products(spark.createDataFrame(PRODUCTS[2:3], schema), 7, table, later, buckets=1)  # merged before
+    got = {r.prd_id: r.dwh_create_date for r in merges.read_products(spark, table).collect()}
+    assert got == {1: later, 2: later, 4: AS_OF}  # version 1 got an end date
+
+
+def test_file_ingest_survives_a_second_stream_and_a_new_checkpoint(spark):
+    from pathlib import Path
+
+    from tallyhouse.sources.warehouse import Warehouse
+    warehouse, landing = Warehouse(spark, _tmp() + "/warehouse"), Path(_tmp())
+    header = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price\r\n"
+
+    def run() -> int:
+        streams.start_file_ingest_stream(spark, str(landing), warehouse, _tmp() + "/checkpoint").awaitTermination()
+        return streams.read_ingested_sales(warehouse).count()
+
+    (landing / "sales_details_1.csv").write_text(header, newline="")
+    assert run() == 0
+    (landing / "sales_details_2.csv").write_text(header + "SO1,P1,1,20240105,20240107,20240110,20,2,10\r\n", newline="")
+    assert run() == 1
+    (landing / "sales_details_3.csv").write_text(header + "SO2,P1,1,20240105,20240107,20240110,20,2,10\r\n", newline="")
+    assert run() == 2
+
+
+def test_failed_gold_publish_leaves_the_previous_release(spark, monkeypatch):
+    from tallyhouse import jobs
+    from tallyhouse.plans import loads
+    from tallyhouse.sources.warehouse import Warehouse
+
+    from .conftest import sf_dir
+    warehouse = Warehouse(spark, _tmp() + "/warehouse")
+    silver = jobs.load_silver(spark, sf_dir("sf0.001"))
+    loads.publish_gold(silver, warehouse, "run1")
+    before = {n: warehouse.current_path("gold", n) for n in loads.GOLD_OBJECTS}
+    write = Warehouse.write
+
+    def failing(self, layer, name, *args, **options):
+        if name == "fact_sales":
+            raise OSError("made up: the disk is full")
+        return write(self, layer, name, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "write", failing)
+    try:
+        loads.publish_gold(silver, warehouse, "run2")
+    except OSError:
+        pass
+    assert {n: warehouse.current_path("gold", n) for n in loads.GOLD_OBJECTS} == before
