@@ -2,8 +2,8 @@
 
 ``extracts_dir`` holds one Parquet table per extract (``crm_cust_info.parquet``
 and so on).  The run time comes from the session (see
-:func:`tallyhouse.session.run_as_of`).  Every job returns a lazy DataFrame;
-nothing is collected to the driver.
+:func:`tallyhouse.session.run_as_of`).  Every job returns a DataFrame.  Jobs that
+number rows or store tables run Spark jobs before they return it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from .plans import loads as _loads
 from .plans import mining as _mining
 from .plans import modeling as _modeling
 from .plans import quality as _q
+from .plans import reconciliation as _reconciliation
 from .plans import reports as _r
 from .plans.silver import Silver
 from .session import new_work_dir, run_as_of
@@ -79,8 +80,7 @@ def fact_sales(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def sales_denormalized(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    gold = load_gold(spark, extracts_dir)
-    return _sales_denormalized(gold.sales, gold.products, gold.customers)
+    return _sales_denormalized(load_gold(spark, extracts_dir))
 
 
 # Quality checks
@@ -301,6 +301,20 @@ def order_size_distribution(spark: SparkSession, extracts_dir: str) -> DataFrame
     return _r.order_size_distribution(load_gold(spark, extracts_dir))
 
 
+def category_margin_monthly(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _r.category_margin_monthly(load_gold(spark, extracts_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Revenue from the delivered lines to the fact, by cause of change."""
+    return _reconciliation.revenue_reconciliation(load_gold(spark, extracts_dir))
+
+
+def late_arrival_profile(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Delay of the lines of every delivery, in months."""
+    return _reconciliation.late_arrival_profile(Extracts(spark, extracts_dir).sales_arrivals)
+
+
 # Approximate measures, basket mining and predictive views
 
 def distinct_customers_monthly_approx(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -353,6 +367,13 @@ def quality_audit(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return _loads.run_audit(load_gold(spark, extracts_dir), _new_warehouse(spark), new_run_id(), run_as_of(spark))
 
 
+def warehouse_catalog(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Store all three layers, name their tables in SQL, and list every column with its fill."""
+    warehouse = _new_warehouse(spark)
+    _loads.publish_catalog(Extracts(spark, extracts_dir).bronze(), warehouse, new_run_id(), run_as_of(spark))
+    return _loads.catalog_columns(spark)
+
+
 def extract_ingest_quarantine(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Parse the raw extract lines; load good ones, quarantine bad ones; counts per file."""
     lines = Extracts(spark, extracts_dir).extract_lines

@@ -87,22 +87,3 @@ def negative_or_null_text_number(df: DataFrame, col: str) -> DataFrame:
 def exact_duplicates(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct rows that occur more than once (NULLs equal), with their count."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
-
-
-def orphan_facts(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Fact rows that reach no row of at least one dimension.
-
-    ``dims`` lists ``(dimension, key, prefix)``: the fact's ``key`` column is
-    looked up in the dimension's ``key`` column, and every dimension column is
-    added under ``prefix`` (NULL where the lookup failed).  One left join per
-    dimension; a NULL fact key is an orphan.
-    """
-    out, misses = fact, []
-    for dim, key, prefix in dims:
-        renamed = dim.select(*[F.col(c).alias(f"{prefix}{c}") for c in dim.columns])
-        out = out.join(renamed, fact[key] == renamed[f"{prefix}{key}"], "left")
-        misses.append(F.col(f"{prefix}{key}").isNull())
-    cond = misses[0]
-    for m in misses[1:]:
-        cond = cond | m
-    return out.where(cond)

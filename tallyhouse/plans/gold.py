@@ -92,39 +92,49 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select("product_key", *DIM_PRODUCT_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Silver sales with source keys replaced by dimension surrogate keys.
+def sales_with_dimensions(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver sales under the fact's column names, next to all columns of both dimensions.
 
-    A sale takes the current product version whatever its date; unmatched
-    sales keep a NULL key; a key held twice in a dimension multiplies the sale.
+    Dimension columns carry the prefix ``prod_`` or ``cust_``.  A sale takes the
+    current product version whatever its date; unmatched sales keep NULLs; a
+    number or id held twice in a dimension multiplies the sale.
     """
-    p = products.select("product_key", F.col("product_number").alias("__pn"))
-    c = customers.select("customer_key", F.col("customer_id").alias("__cid"))
-    joined = (sales.join(p, match_key(sales["sls_prd_key"]) == match_key(p["__pn"]), "left")
-              .join(c, sales["sls_cust_id"] == c["__cid"], "left"))
+    p, c = _prefixed(products, "prod_"), _prefixed(customers, "cust_")
+    joined = (sales.join(p, match_key(sales["sls_prd_key"]) == match_key(p["prod_product_number"]), "left")
+              .join(c, sales["sls_cust_id"] == c["cust_customer_id"], "left"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *p.columns, *c.columns,
     )
 
 
-def sales_denormalized(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each fact row with product and customer attributes (surrogate keys are unique)."""
-    p = products.select(F.col("product_key").alias("__pk"), "product_number", "product_name", "category",
-                        "sub_category", "product_line")
-    c = customers.select(F.col("customer_key").alias("__ck"), "customer_number", "country",
-                         F.col("new_gen").alias("gender"), "birthdate")
-    joined = (fact.join(p, fact["product_key"] == p["__pk"], "left")
-              .join(c, fact["customer_key"] == c["__ck"], "left"))
-    return joined.select(*FACT_COLUMNS, "product_number", "product_name", "category", "sub_category",
-                         "product_line", "customer_number", "country", "gender", "birthdate")
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+
+def _with_keys(wide: DataFrame) -> DataFrame:
+    return wide.withColumns({"product_key": F.col("prod_product_key"), "customer_key": F.col("cust_customer_key")})
+
+
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver sales with source keys replaced by dimension surrogate keys."""
+    return _with_keys(sales_with_dimensions(sales, products, customers)).select(*FACT_COLUMNS)
+
+
+def sales_denormalized(gold: Gold) -> DataFrame:
+    """Each fact row with product and customer attributes."""
+    return gold.wide_sales.select(
+        *FACT_COLUMNS,
+        *[F.col(f"prod_{c}").alias(c) for c in ("product_number", "product_name", "category", "sub_category",
+                                                "product_line")],
+        F.col("cust_customer_number").alias("customer_number"), F.col("cust_country").alias("country"),
+        F.col("cust_new_gen").alias("gender"), F.col("cust_birthdate").alias("birthdate"))
 
 
 class Gold:
@@ -159,6 +169,36 @@ class Gold:
             return self.stored["fact_sales"]
         return fact_sales(self.silver.sales, self.products, self.customers)
 
+    @cached_property
+    def wide_sales(self) -> DataFrame:
+        """Fact rows with all columns of both dimensions, each dimension joined once."""
+        if "fact_sales" not in self.stored:
+            return _with_keys(sales_with_dimensions(self.silver.sales, self.products, self.customers))
+        p, c = _prefixed(self.products, "prod_"), _prefixed(self.customers, "cust_")
+        return (self.sales.join(p, F.col("product_key") == F.col("prod_product_key"), "left")
+                .join(c, F.col("customer_key") == F.col("cust_customer_key"), "left"))
+
+    # The same rows without surrogate keys, for results that show none: nothing is numbered or stored.
+
+    @cached_property
+    def customer_rows(self) -> DataFrame:
+        if "dim_customers" in self.stored:
+            return self.customers
+        s = self.silver
+        return customer_rows(s.customers, s.demographics, s.locations, self.location_join).drop("__loc_cid")
+
+    @cached_property
+    def product_rows(self) -> DataFrame:
+        if "dim_products" in self.stored:
+            return self.products
+        return product_rows(self.silver.products, self.silver.categories)
+
+    @cached_property
+    def sales_rows(self) -> DataFrame:
+        if "fact_sales" in self.stored:
+            return self.wide_sales
+        return sales_with_dimensions(self.silver.sales, self.product_rows, self.customer_rows)
+
     def by_name(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.customers, "dim_products": self.products, "fact_sales": self.sales}
 

@@ -10,12 +10,13 @@ Tables replaced before the failure stay; a rerun replaces every table again.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cleanse import run_time
-from ..schemas import EXTRACTS
+from ..schemas import EXTRACTS, LAYERS
 from ..sources import extract_lines as X
 from ..sources.csv_extract import CORRUPT, read_extract, read_extract_permissive
 from ..sources.warehouse import TableLoad, Warehouse
@@ -35,7 +36,7 @@ class MalformedExtractError(ValueError):
 
 
 def load_bronze(spark: SparkSession, sources: dict[str, str], warehouse: Warehouse, run_id: str,
-                job: str = "bronze_load", max_errors: int = 0, multiline: bool = True) -> DataFrame:
+                job: str = "bronze_load", max_errors: int = 0, multiline: bool = False) -> DataFrame:
     """Replace the six bronze tables from their CSV extracts, CRM first.
 
     By default any malformed row fails the table's load.  With
@@ -43,8 +44,8 @@ def load_bronze(spark: SparkSession, sources: dict[str, str], warehouse: Warehou
     tolerated: the whole parse (every column, so column pruning cannot hide a
     bad field) is stored once, its malformed rows go to ``bronze_rejects``
     with their raw text, and the rest become the bronze table.
-    ``multiline=False`` splits large extract files across tasks (see
-    :func:`~tallyhouse.sources.csv_extract.read_extract`).
+    ``multiline=True`` accepts values that hold a line feed, at the price of one
+    task for each file (see :func:`~tallyhouse.sources.csv_extract.read_extract`).
     Returns one row per table: table_name, row_count, status.
     """
     out = []
@@ -120,6 +121,39 @@ def publish_gold(silver: Silver, warehouse: Warehouse, run_id: str, job: str = "
     return spark.createDataFrame(out, "object_name string, row_count bigint")
 
 
+def publish_catalog(bronze: dict[str, DataFrame], warehouse: Warehouse, run_id: str, as_of: _dt.datetime,
+                    job: str = "warehouse_catalog") -> None:
+    """Store all three layers and name their tables in SQL, such as ``silver.crm_cust_info``.
+
+    Every write checks the declared columns and types first, so a refused
+    write leaves the table as it was.  A rerun replaces all tables.
+    """
+    for name, df in bronze.items():
+        with TableLoad(warehouse, run_id, job, "bronze", name):
+            warehouse.write("bronze", name, df, run_id, job)
+    stored = stored_layer(warehouse, "bronze", EXTRACTS)
+    load_silver(stored, warehouse, run_id, as_of, job=job)
+    publish_gold(stored_silver(warehouse, stored, as_of), warehouse, run_id, job=job)
+    for layer in LAYERS:
+        warehouse.name_tables(layer)
+
+
+def catalog_columns(spark: SparkSession) -> DataFrame:
+    """Every column of the named tables: position, type, rows of its table, and rows where it is not NULL."""
+    parts = []
+    for layer, tables in LAYERS.items():
+        for table_name in tables:
+            df = spark.table(f"{layer}.{table_name}")
+            columns = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                                F.lit(f.dataType.simpleString()).alias("data_type"), F.count(f.name).alias("filled"))
+                       for i, f in enumerate(df.schema, start=1)]
+            counted = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*columns).alias("columns"))
+            parts.append(counted.select(F.lit(layer).alias("layer"), F.lit(table_name).alias("table_name"),
+                                        "row_count", F.inline("columns")))
+    return functools.reduce(DataFrame.unionByName, parts).select(
+        "layer", "table_name", "position", "column_name", "data_type", "row_count", "filled")
+
+
 def run_audit(gold: Gold, warehouse: Warehouse, run_id: str, as_of: _dt.datetime,
               job: str = "quality_audit") -> DataFrame:
     """Run the nineteen standard checks, store each one's rows with the run

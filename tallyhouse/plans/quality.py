@@ -9,6 +9,7 @@ over-wide text and raw duplicates, which the audit does not cover.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ..functions.cleanse import is_bad_calendar_date, run_time
 from ..functions.text import match_key
 from ..operators import checks as K
 from ..schemas import BRONZE, TEXT_WIDTH
-from .gold import Gold, with_gold
+from .gold import FACT_COLUMNS, Gold, with_gold
 from .silver import Silver
 
 BIRTHDATE_FLOOR = _dt.date(1924, 1, 1)
@@ -107,8 +108,10 @@ def check_product_key_unique(gold: Gold) -> DataFrame:
 
 def check_fact_orphans(gold: Gold) -> DataFrame:
     """Fact rows reaching no customer or no product, with both dimensions' columns."""
-    return K.orphan_facts(gold.sales, [(gold.customers, "customer_key", "cust_"),
-                                       (gold.products, "product_key", "prod_")])
+    wide = gold.wide_sales
+    dims = [c for prefix in ("cust_", "prod_") for c in wide.columns if c.startswith(prefix)]
+    orphan = F.col("cust_customer_key").isNull() | F.col("prod_product_key").isNull()
+    return wide.where(orphan).select(*FACT_COLUMNS, *dims)
 
 
 #: The standard audit: check name, layer, and the function computing it.
@@ -157,7 +160,7 @@ def check_fact_fanout(gold: Gold) -> DataFrame:
     Both counts come from one aggregation over a tagged union (no join).
     """
     tagged = (gold.silver.sales.select(F.lit(1).alias("s"), F.lit(0).alias("f"))
-              .unionByName(gold.sales.select(F.lit(0).alias("s"), F.lit(1).alias("f"))))
+              .unionByName(gold.sales_rows.select(F.lit(0).alias("s"), F.lit(1).alias("f"))))
     totals = tagged.agg(F.sum("s").cast("bigint").alias("sales_rows"), F.sum("f").cast("bigint").alias("fact_rows"))
     return totals.select(F.coalesce("sales_rows", F.lit(0)).alias("sales_rows"),
                          F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
@@ -233,29 +236,23 @@ def check_duplicate_sales_lines(bronze: dict[str, DataFrame]) -> DataFrame:
 
 
 def bronze_profile(bronze: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, blank text and distinct values of every column of every extract."""
+    """Rows, NULLs, blank text and distinct values of every column of every extract.
+
+    Each column is counted by value first, from a scan of that column alone;
+    all figures follow from those counts.
+    """
     parts = []
     for table, schema in BRONZE.items():
-        df = bronze[table]
-        aggs = [F.count(F.lit(1)).alias("__rows")]
         for f in schema:
-            c = F.col(f.name)
+            c, n = F.col(f.name), F.col("__n")
             is_text = f.dataType.typeName() == "string"
-            blank = F.count_if(F.trim(c) == "") if is_text else F.lit(0).cast("bigint")
-            aggs += [F.count_if(c.isNull()).alias(f"{f.name}__nulls"), blank.alias(f"{f.name}__blank"),
-                     F.count_distinct(c).alias(f"{f.name}__distinct")]
-        wide = df.agg(*aggs)
-        stack = ", ".join(f"'{f.name}', `{f.name}__nulls`, `{f.name}__blank`, `{f.name}__distinct`" for f in schema)
-        rows = wide.selectExpr("__rows", f"stack({len(schema)}, {stack}) AS (column_name, n, b, d)")
-        parts.append(rows.select(F.lit(table).alias("table_name"), "column_name",
-                                 F.col("__rows").cast("bigint").alias("row_count"),
-                                 F.col("n").cast("bigint").alias("null_count"),
-                                 F.col("b").cast("bigint").alias("blank_count"),
-                                 F.col("d").cast("bigint").alias("distinct_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            blank = F.sum(F.when(F.trim(c) == "", n)) if is_text else F.lit(0)
+            values = bronze[table].groupBy(c).agg(F.count(F.lit(1)).alias("__n"))
+            figures = {"row_count": F.sum(n), "null_count": F.sum(F.when(c.isNull(), n)), "blank_count": blank,
+                       "distinct_count": F.count(c)}
+            parts.append(values.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(k) for k, v in figures.items()])
+                         .select(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), *figures))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 SALES_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")

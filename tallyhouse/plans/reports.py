@@ -131,7 +131,7 @@ def sales_by_country(gold: Gold) -> DataFrame:
 
 
 def customers_by_country_gender(gold: Gold) -> DataFrame:
-    return (gold.customers.groupBy("country", F.col("new_gen").alias("gender"))
+    return (gold.customer_rows.groupBy("country", F.col("new_gen").alias("gender"))
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
@@ -168,7 +168,7 @@ def customer_age_groups(gold: Gold) -> DataFrame:
     for bound, label in AGE_GROUPS:
         group = group.when(age < bound, label)
     group = group.otherwise("50 and above")
-    return gold.customers.groupBy(group.alias("age_group")).agg(F.count(F.lit(1)).alias("customers"))
+    return gold.customer_rows.groupBy(group.alias("age_group")).agg(F.count(F.lit(1)).alias("customers"))
 
 
 def repeat_purchase_cohorts(gold: Gold) -> DataFrame:
@@ -218,7 +218,7 @@ def product_cost_segments(gold: Gold) -> DataFrame:
     for bound, label in COST_RANGES:
         rng = rng.when(is_number_below("cost", bound), label)
     rng = rng.otherwise("1000 and above")
-    return gold.products.groupBy(rng.alias("cost_range")).agg(F.count(F.lit(1)).alias("total_products"))
+    return gold.product_rows.groupBy(rng.alias("cost_range")).agg(F.count(F.lit(1)).alias("total_products"))
 
 
 def _trend(gold: Gold, period: Column, name: str) -> DataFrame:
@@ -239,7 +239,7 @@ def sales_trend_yearly(gold: Gold) -> DataFrame:
 
 
 def _monthly(gold: Gold, *aggs: Column) -> DataFrame:
-    f = gold.sales.where(F.col("order_date").isNotNull())
+    f = gold.sales_rows.where(F.col("order_date").isNotNull())
     return f.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(*aggs)
 
 
@@ -278,8 +278,8 @@ def product_yearly_performance(gold: Gold) -> DataFrame:
 
 
 def _with_category(gold: Gold) -> DataFrame:
-    f = gold.sales.where(F.col("product_key").isNotNull())
-    return f.join(gold.products.select("product_key", "category"), "product_key")
+    return (gold.sales_rows.where(F.col("prod_product_number").isNotNull())
+            .withColumn("category", F.col("prod_category")))
 
 
 def category_share_of_sales(gold: Gold) -> DataFrame:
@@ -304,7 +304,7 @@ def sales_rollup_category_year(gold: Gold) -> DataFrame:
 
 
 def shipping_lead_time(gold: Gold) -> DataFrame:
-    f = gold.sales.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull())
+    f = gold.sales_rows.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull())
     late = F.col("due_date").isNotNull() & (F.col("due_date") < F.col("shipping_date"))
     return f.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
         F.count(F.lit(1)).alias("shipped_lines"),
@@ -319,11 +319,29 @@ def late_shipments(gold: Gold) -> DataFrame:
 
 
 def order_size_distribution(gold: Gold) -> DataFrame:
-    per_order = (gold.sales.where(F.col("order_number").isNotNull())
+    per_order = (gold.sales_rows.where(F.col("order_number").isNotNull())
                  .groupBy("order_number").agg(F.count(F.lit(1)).alias("lines_per_order")))
     return per_order.groupBy("lines_per_order").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def category_margin_monthly(gold: Gold) -> DataFrame:
+    """Revenue less product cost per order month and category.
+
+    A sale takes the cost of the current product version.  Sales without an
+    amount, a quantity or a cost above zero have no margin; their revenue is
+    reported apart, so a month's margin is never overstated by missing costs.
+    """
+    cost = F.when(is_number("prod_cost"), F.trim("prod_cost").try_cast("double"))
+    costed = F.coalesce(F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull() & (cost > 0), F.lit(False))
+    f = _with_category(gold).where(F.col("order_date").isNotNull())
+    out = f.groupBy(F.trunc("order_date", "month").alias("order_month"), "category").agg(
+        F.coalesce(F.sum(F.when(costed, F.col("sales_amount"))), F.lit(0)).cast("bigint").alias("costed_sales"),
+        F.coalesce(F.sum(F.when(~costed, F.col("sales_amount"))), F.lit(0)).cast("bigint").alias("uncosted_sales"),
+        F.coalesce(F.sum(F.when(costed, F.col("quantity") * cost)), F.lit(0.0)).alias("total_cost"))
+    return (out.withColumn("gross_margin", F.col("costed_sales") - F.col("total_cost"))
+            .withColumn("margin_pct", F.try_divide(100 * F.col("gross_margin"), F.col("costed_sales"))))
+
+
 # Reference SQL (DuckDB) for the reports, run time 2025-01-01.
 
 _D = "DATE '2025-01-01'"
@@ -485,6 +503,20 @@ FROM fact_sales WHERE shipping_date > due_date""",
 SELECT lines_per_order, count(*) AS orders
 FROM (SELECT order_number, count(*) AS lines_per_order FROM fact_sales WHERE order_number IS NOT NULL GROUP BY 1) t
 GROUP BY 1""",
+    "category_margin_monthly": """
+WITH lines AS (
+  SELECT date_trunc('month', f.order_date)::DATE AS order_month, p.category, f.sales_amount, f.quantity,
+         CASE WHEN regexp_full_match(trim(p.cost, ' '), '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(trim(p.cost, ' ') AS DOUBLE) END AS cost
+  FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key WHERE f.order_date IS NOT NULL),
+flagged AS (SELECT *, coalesce(sales_amount IS NOT NULL AND quantity IS NOT NULL AND cost > 0, false) AS costed FROM lines),
+sums AS (
+  SELECT order_month, category, coalesce(sum(sales_amount) FILTER (costed), 0)::BIGINT AS costed_sales,
+         coalesce(sum(sales_amount) FILTER (NOT costed), 0)::BIGINT AS uncosted_sales,
+         coalesce(sum(quantity * cost) FILTER (costed), 0) AS total_cost
+  FROM flagged GROUP BY ALL)
+SELECT *, costed_sales - total_cost AS gross_margin,
+       CASE WHEN costed_sales <> 0 THEN 100 * (costed_sales - total_cost) / costed_sales END AS margin_pct
+FROM sums""",
 }
 
 #: Complete DuckDB queries, one per report.

@@ -60,5 +60,12 @@ FACT_SALES = _struct(
     ("order_number", S), ("product_key", L), ("customer_key", L), ("order_date", D),
     ("shipping_date", D), ("due_date", D), ("sales_amount", I), ("quantity", I), ("price", I))
 
+#: The declared columns of every named warehouse table, by layer.
+LAYERS = {
+    "bronze": BRONZE,
+    "silver": SILVER,
+    "gold": {"dim_customers": DIM_CUSTOMERS, "dim_products": DIM_PRODUCTS, "fact_sales": FACT_SALES},
+}
+
 #: Declared width of every text column in the typed warehouse tables.
 TEXT_WIDTH = 50

@@ -21,14 +21,11 @@ CORRUPT = "_corrupt_record"
 
 #: Reader options.  ``nullValue`` is a character no extract holds: the parser
 #: substitutes it for unquoted empty fields only, so those become NULL while a
-#: quoted empty field stays ''.  ``multiLine`` lets quoted values span line
-#: breaks; each file is then parsed by one task, so extracts should arrive as
-#: many files, or be read with ``multiline=False`` when no value holds a break.
+#: quoted empty field stays ''.
 READ_OPTIONS = {
     "header": "true",
     "enforceSchema": "true",
     "mode": "FAILFAST",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "\u0000",
@@ -53,19 +50,20 @@ WRITE_OPTIONS = {
 
 
 def _options(multiline: bool) -> dict[str, str]:
-    return {**READ_OPTIONS, "multiLine": "true" if multiline else "false"}
+    return {**READ_OPTIONS, **({"multiLine": "true"} if multiline else {"lineSep": "\r\n"})}
 
 
-def read_extract(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
     """Read one extract (a file or a folder of files) with its fixed schema.
 
-    ``multiline=False`` lets Spark split large files across tasks; use it only
-    for extracts whose quoted values never hold a line break.
+    Large files are split across tasks at their CRLF line ends; values may hold
+    lone carriage returns.  ``multiline=True`` is for extracts whose quoted
+    values hold line feeds: each file is then parsed by one task.
     """
     return spark.read.schema(BRONZE[name]).options(**_options(multiline)).csv(path)
 
 
-def read_extract_permissive(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+def read_extract_permissive(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
     """Read one extract keeping malformed rows: their raw text lands in
     ``_corrupt_record`` and their fields are NULL."""
     schema = T.StructType([*BRONZE[name].fields, T.StructField(CORRUPT, T.StringType(), True)])

@@ -11,7 +11,7 @@ import duckdb
 
 from tallyhouse.schemas import BRONZE
 
-TABLES = (*BRONZE, "extract_lines")
+TABLES = (*BRONZE, "extract_lines", "sales_arrivals")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

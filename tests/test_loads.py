@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import loads
-from tallyhouse.schemas import BRONZE
+from tallyhouse.schemas import BRONZE, LAYERS
 from tallyhouse.sources import extract_lines as X
 from tallyhouse.sources.csv_extract import extract_paths, read_extract, write_extract
 from tallyhouse.sources.tables import Extracts
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import DeclaredTypesError, Warehouse
 
 from .compare import rows_of_spark
 from .conftest import sf_dir
@@ -30,17 +30,17 @@ def test_csv_round_trip_keeps_every_value(spark):
     df = spark.createDataFrame(rows, BRONZE["erp_px_cat_g1v2"])
     path = _tmp() + "/cat.csv"
     write_extract(df, path)
-    assert rows_of_spark(read_extract(spark, path, "erp_px_cat_g1v2")) == rows_of_spark(df)
+    assert rows_of_spark(read_extract(spark, path, "erp_px_cat_g1v2", multiline=True)) == rows_of_spark(df)
 
 
 def test_split_reading_matches_whole_file_reading(spark):
-    # made-up rows without line breaks in any value
-    rows = [(f"id{i}", f"cat {i % 7}", " sub " if i % 3 else "", None if i % 5 else "Yes") for i in range(2000)]
+    # made-up rows without line feeds in any value
+    rows = [(f"id{i}", f"cat {i % 7}\r{i}", " sub " if i % 3 else "", None if i % 5 else "Yes") for i in range(2000)]
     df = spark.createDataFrame(rows, BRONZE["erp_px_cat_g1v2"])
     path = _tmp() + "/cat.csv"
     write_extract(df.repartition(3), path)
-    whole = read_extract(spark, path, "erp_px_cat_g1v2")
-    split = read_extract(spark, path, "erp_px_cat_g1v2", multiline=False)
+    whole = read_extract(spark, path, "erp_px_cat_g1v2", multiline=True)
+    split = read_extract(spark, path, "erp_px_cat_g1v2")
     assert rows_of_spark(split) == rows_of_spark(whole) == rows_of_spark(df)
 
 
@@ -125,7 +125,7 @@ def test_extract_line_parser(spark):
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     parsed = {k: v.checkpoint() for k, v in X.parse_extract_lines(df).items()}
-    counts = {r.file_name: (r.data_lines, r.loaded, r.rejected) for r in X.file_counts(parsed).collect()}
+    counts = {r.file_name: (r.data_lines, r.loaded, r.rejected) for r in X.file_counts(parsed, df).collect()}
     assert counts == {"a/sales_details_1.csv": (7, 2, 5), "b/cust_info_1.csv": (3, 1, 2)}
     good = parsed["sales_details"].where(F.col("reason").isNull()).orderBy("line_no").collect()
     assert [r.sls_ord_num for r in good] == ["SO1", "SO5"]
@@ -140,3 +140,19 @@ def test_strict_silver_load_refuses_bad_calendar_dates(spark):
         loads.load_silver(bronze, w, "r1", dt.datetime(2025, 1, 1), strict=True)
     failed = w.run_log().where(F.col("status") == "failed").collect()
     assert [r.table_name for r in failed] == ["crm_sales_details"]
+
+
+def test_named_tables_are_typed_and_replaced(spark):
+    bronze = Extracts(spark, sf_dir("odd")).bronze()
+    w = Warehouse(spark, _tmp())
+    for run in ("r1", "r2"):
+        loads.publish_catalog(bronze, w, run, dt.datetime(2025, 1, 1))
+    assert rows_of_spark(spark.table("bronze.erp_loc_a101")) == rows_of_spark(bronze["erp_loc_a101"])
+    with pytest.raises(DeclaredTypesError):
+        w.write("bronze", "erp_loc_a101", bronze["erp_loc_a101"].withColumn("cntry", F.lit(1)), "r3")
+    w.name_tables("bronze")
+    assert rows_of_spark(spark.table("bronze.erp_loc_a101")) == rows_of_spark(bronze["erp_loc_a101"])
+    columns = loads.catalog_columns(spark).collect()
+    assert len(columns) == sum(len(schema) for tables in LAYERS.values() for schema in tables.values())
+    country = next(c for c in columns if (c.layer, c.column_name) == ("bronze", "cntry"))
+    assert country.filled == bronze["erp_loc_a101"].where("cntry IS NOT NULL").count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.plans import gold
 
 from .conftest import sf_dir
 
@@ -29,6 +30,23 @@ def test_dimension_numbering_is_not_a_single_partition_window(spark):
         assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("name", ["sales_denormalized", "check_fact_orphans"])
+def test_each_dimension_is_joined_once(spark, name):
+    plan = getattr(jobs, name)(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
+
+
+def test_results_without_keys_number_no_dimension(spark, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("numbered")
+
+    monkeypatch.setattr(gold, "surrogate_key", refuse)
+    for name in ("running_total_sales", "moving_average_price", "order_size_distribution", "shipping_lead_time",
+                 "category_share_of_sales", "sales_rollup_category_year", "customers_by_country_gender",
+                 "customer_age_groups", "product_cost_segments"):
+        getattr(jobs, name)(spark, sf_dir("sf0.001"))
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = jobs.check_raw_due_date(spark, sf_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()

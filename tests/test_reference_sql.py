@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.plans import gold, history, loads, mining, quality, reports, silver
+from tallyhouse.plans import gold, history, loads, mining, quality, reconciliation, reports, silver
 
 from .compare import assert_same, duck
 from .conftest import sf_dir
@@ -27,6 +27,8 @@ REFERENCE = {
     "quality_audit": quality.QUALITY_AUDIT_SQL,
     "extract_ingest_quarantine": loads.EXTRACT_INGEST_QUARANTINE_SQL,
     "sales_by_product_version": history.SALES_BY_PRODUCT_VERSION_SQL,
+    "revenue_reconciliation": reconciliation.REVENUE_RECONCILIATION_SQL,
+    "late_arrival_profile": reconciliation.LATE_ARRIVAL_PROFILE_SQL,
 }
 
 # The dirtiest tables exercise every cleansing and check path.
@@ -34,7 +36,8 @@ ODD = ("silver_customers", "silver_products", "silver_sales", "silver_demographi
        "dim_customers", "dim_customers_left", "dim_products", "fact_sales", "check_fact_orphans",
        "check_product_date_order", "check_sales_measures", "check_erp_id_duplicates", "check_text_width",
        "bronze_profile", "quarantine_bad_sales_dates", "customer_report", "rfm_scores",
-       "extract_ingest_quarantine", "sales_by_product_version")
+       "extract_ingest_quarantine", "sales_by_product_version", "sales_denormalized",
+       "revenue_reconciliation", "late_arrival_profile", "category_margin_monthly")
 
 _con = {}
 
