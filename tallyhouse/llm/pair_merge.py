@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -175,6 +175,18 @@ class PairMerger:
         return " ".join(self.tokens[ids])
 
 
+def _parts(values: Iterable[np.ndarray | str], size: int = 1_000_000) -> Iterator[pd.Series]:
+    """The values in series of about this many ids or characters, so that a task holds few results at once."""
+    held, n = [], 0
+    for value in values:
+        held.append(value)
+        n += len(value)
+        if n >= size:
+            yield pd.Series(held, dtype=object)
+            held, n = [], 0
+    yield pd.Series(held, dtype=object)
+
+
 @lru_cache(maxsize=2)
 def _table(path: str) -> tuple[PairMerger, PieceTable]:
     merger = PairMerger(path)
@@ -188,7 +200,7 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         _, table = _table(tokenizer_path)
         for texts in batches:
-            yield pd.Series(list(table.texts(texts)), dtype=object)
+            yield from _parts(table.texts(texts))
 
     return ids(text)
 
@@ -200,6 +212,6 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         merger, _ = _table(tokenizer_path)
         for arrays in batches:
-            yield pd.Series(["" if a is None else merger.decode(a) for a in arrays], dtype=object)
+            yield from _parts("" if a is None else merger.decode(a) for a in arrays)
 
     return text(ids)

@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 
 MAX_PIECES = 400_000
+#: Pieces encoded in one call: this bounds what a call holds besides the table.
+CALL_PIECES = 50_000
 
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -42,9 +44,9 @@ class PieceTable:
     def _learn(self) -> None:
         new, self.numbers.new = self.numbers.new, []
         if new:
-            ids, counts = self.encode(new)
-            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+            found = [self.encode(new[i : i + CALL_PIECES]) for i in range(0, len(new), CALL_PIECES)]
+            self.ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in found)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([n for _, n in found]))])
 
     def texts(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null or empty text."""
