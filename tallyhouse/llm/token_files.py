@@ -30,7 +30,7 @@ def _table(path: str) -> PieceTable:
         raise ValueError(f"{path}: needs a tokenizer that ignores white space and has a special token")
     mark, mark_id = next(iter(special.items()))
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def marked(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One call for all pieces, with a special token after each; a piece that holds one goes alone."""
         alone = {i: ids(p) for i, p in enumerate(pieces) if "<" in p and any(s in p for s in special)}
         joined = "".join(f"{'' if i in alone else p} {mark} " for i, p in enumerate(pieces))
@@ -45,6 +45,32 @@ def _table(path: str) -> PieceTable:
             ends = np.cumsum(counts + 1) - 1
         return np.delete(found, ends), counts
 
+    # A token of a byte-level vocabulary has one character for each byte of the normalized text.
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        widths[i] = len(token.removesuffix(suffix))
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One call for all pieces, cut where the widths of the tokens add up to those of the pieces.
+
+        Special tokens and white space other than spaces break this rule: then marks do the cutting.
+        """
+        joined = " ".join(pieces)
+        if len(joined.split()) == len(pieces) - pieces.count("") and not any(s in joined for s in special):
+            found = ids(joined)
+            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+            wide = [i for i, p in enumerate(pieces) if not p.isascii()]
+            normal = normalize(" ".join(pieces[i] for i in wide)).split(" ") if wide else []
+            if len(normal) == len(wide):
+                sizes[wide] = [len(p.encode()) for p in normal]
+            ends, reached = np.cumsum(sizes), np.append(0, np.cumsum(widths[found]))
+            cuts = np.searchsorted(reached, ends, "right") - 1
+            if reached[-1] == sizes.sum() and np.array_equal(reached[cuts], ends):
+                return found, np.diff(cuts, prepend=0)
+        return marked(pieces)
+
     return PieceTable(encode)
 
 
