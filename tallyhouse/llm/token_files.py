@@ -138,9 +138,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "ids": [ids[e - c : e].tobytes() for c, e in zip(counts, ends)],
                 })
 
-    # One row per file part, so the window over all of them is small.
+    # One row per file part, and no more parts than shuffle partitions: small enough for one window
+    # and a broadcast, which spares the ids a shuffle.
     sizes = files.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c)).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     read = files.mapInPandas(documents, schema)
-    return read.join(offsets, "part").select("doc_id", (F.col("offset") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return read.join(F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("at")).alias("start"), "n_tokens", "ids")
