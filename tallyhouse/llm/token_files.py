@@ -55,21 +55,27 @@ def _table(path: str) -> PieceTable:
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One call for all pieces, cut where the widths of the tokens add up to those of the pieces.
 
-        Special tokens and white space other than spaces break this rule: then marks do the cutting.
+        Special tokens and white space other than spaces break this rule: marks cut pieces with these.
         """
-        joined = " ".join(pieces)
-        if len(joined.split()) == len(pieces) - pieces.count("") and not any(s in joined for s in special):
-            found = ids(joined)
-            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-            wide = [i for i, p in enumerate(pieces) if not p.isascii()]
-            normal = normalize(" ".join(pieces[i] for i in wide)).split(" ") if wide else []
-            if len(normal) == len(wide):
-                sizes[wide] = [len(p.encode()) for p in normal]
-            ends, reached = np.cumsum(sizes), np.append(0, np.cumsum(widths[found]))
-            cuts = np.searchsorted(reached, ends, "right") - 1
-            if reached[-1] == sizes.sum() and np.array_equal(reached[cuts], ends):
-                return found, np.diff(cuts, prepend=0)
-        return marked(pieces)
+        odd = [i for i, p in enumerate(pieces) if p and (p.split() != [p] or "<" in p and any(s in p for s in special))]
+        plain = list(pieces)
+        for i in odd:
+            plain[i] = ""
+        found = ids(" ".join(plain))
+        sizes = np.fromiter(map(len, plain), np.int64, len(plain))
+        wide = [i for i, p in enumerate(plain) if not p.isascii()]
+        normal = normalize(" ".join(plain[i] for i in wide)).split(" ") if wide else []
+        if len(normal) == len(wide):
+            sizes[wide] = [len(p.encode()) for p in normal]
+        ends, reached = np.cumsum(sizes), np.append(0, np.cumsum(widths[found]))
+        cuts = np.searchsorted(reached, ends, "right") - 1
+        if reached[-1] != sizes.sum() or not np.array_equal(reached[cuts], ends):
+            return marked(pieces)
+        counts = np.diff(cuts, prepend=0)
+        if odd:
+            more, counts[odd] = marked([pieces[i] for i in odd])
+            found = np.insert(found, np.repeat(cuts[odd], counts[odd]), more)
+        return found, counts
 
     return PieceTable(encode)
 

@@ -36,8 +36,9 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert r.decoded == tokenizer.decode(want, skip_special_tokens=False)
 
 
-def test_token_files_round_trip(spark, tmp_path):
-    path, texts = jobs.tokenizer_file(), [*ODD, *made_up_texts(50)]
+@pytest.mark.parametrize("odd", [ODD, []])
+def test_token_files_round_trip(spark, tmp_path, odd):
+    path, texts = jobs.tokenizer_file(), [*odd, *made_up_texts(50)]
     tokenizer = Tokenizer.from_file(path)
     docs = spark.createDataFrame([(len(texts) - i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, page int")
     token_files.write_token_files(docs.repartition(3), str(tmp_path / "ids"), path, page_ids=500)
