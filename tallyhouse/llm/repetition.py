@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.text_arrays import Words, chunks, mix, windows, words
 
-#: The largest share of word characters that may lie in repeated sequences of so many words.
-SEQUENCE_LIMITS = {5: 0.50, 7: 0.47, 10: 0.45}
+#: The largest share of word characters that may lie in repeated sequences of so many words. Longer
+#: sequences never cover more than shorter ones, so their limits are lower. Only about one good
+#: text in a thousand lies above 0.30.
+SEQUENCE_LIMITS = {5: 0.35, 7: 0.32, 10: 0.30}
 #: The largest share of word characters that may lie in lines that occur more than once.
-LINE_LIMIT = 0.45
+LINE_LIMIT = 0.30
 SYMBOLS = "#*$%&|<>"
 
 SCHEMA = (

@@ -82,6 +82,19 @@ def test_repetition_keeps_plain_text_and_rejects_copies():
     assert found["kept"].tolist() == [True, False, False]
 
 
+def test_repetition_rejects_on_coverage_alone():
+    def text(size: int, copies: int, between: str) -> str:
+        """100 words, of which size * copies lie in copies of one sequence."""
+        other = [f"w{k:03}" for k in range(100 - size * copies)]
+        step = len(other) // copies
+        parts = [other[i * step : (i + 1) * step if i < copies - 1 else None] for i in range(copies)]
+        return between.join(f"{' '.join(f'r{k:03}' for k in range(size))}{between}{' '.join(p)}" for p in parts)
+
+    found = repetition.measure([text(5, 8, " "), text(11, 3, " "), text(16, 2, " "), text(2, 16, "\n"), text(14, 2, "\n"), text(5, 5, " ")])
+    assert not found["base_failed"].any()
+    assert found["kept"].tolist() == [False, False, False, False, True, True]
+
+
 def test_forward_backward_equals_all_paths():
     import itertools
     rng = np.random.default_rng(0)
