@@ -28,11 +28,17 @@ MARKS = {
     "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "complementary", "contentinfo", "search",
 }
+#: The marks of elements that are often longer than the article itself.
+LONG = {"comment", "comments", "disqus", "replies", "consent", "cookie", "cookies", "gdpr"}
+#: A name such as has-sidebar tells what an element holds or lacks, not what it is.
+TELLS = re.compile(r"(?:has|with|no|without)[-_]")
 BLOCKS = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
     "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre",
     "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+#: Elements before which a paragraph without an end tag ends.
+ENDS_P = BLOCKS | {"nav", "footer", "aside", "form", "menu", "dialog"}
 #: An element that a new one of these closes, up to the nearest of its containers.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -43,22 +49,68 @@ ANCESTOR_SHARE = 0.5
 
 
 class Node:
-    __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total", "marks")
 
-    def __init__(self, tag: str, parent: Node | None) -> None:
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Node | None, marks: set[str] = frozenset()) -> None:
+        self.tag, self.parent, self.marks = tag, parent, marks
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _skipped(tag: str, attributes: str, inside: bool) -> bool:
-    """inside: the element lies in an article, whose header holds its title."""
-    if tag in SKIPPED or tag == "header" and not inside:
-        return True
-    if tag in {"html", "body", "article", "main"} or "=" not in attributes:
-        return False
-    return any(MARKS & set(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMES.findall(attributes))
+def _marks(attributes: str) -> set[str]:
+    if "=" not in attributes:
+        return set()
+    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split()
+    return MARKS & {word for name in names if not TELLS.match(name) for word in re.split(r"[^a-z]+", name)}
+
+
+def _without_marked(root: Node, nodes: list[Node]) -> list[Node]:
+    """Takes marked elements out of the tree, but for those around the article; returns the nodes left.
+
+    These hold a main element, the only article, or more text of their own than there is outside
+    marked elements. Where a page has an only article, or else a main element, just the text in it
+    is weighed so. Text inside further marked elements doesn't count as an element's own.
+    """
+    around = {root: root}  # the innermost marked element around each node, or the root
+    for node in nodes[1:]:
+        around[node] = node if node.marks and node.tag not in {"article", "main"} else around[node.parent]
+    if not any(node is near for node, near in around.items() if node is not root):
+        return nodes
+    stay = {root}
+
+    def keep(node: Node) -> None:
+        while (marked := around[node]) not in stay:
+            stay.add(marked)
+            node = marked.parent
+
+    mains = [n for n in nodes if n.tag == "main"]
+    articles = [n for n in nodes if n.tag == "article" and not n.marks]
+    only = articles if len(articles) == 1 else []
+    for node in mains + only:
+        keep(node)
+
+    weighed = set(only or mains or [root])
+    own: dict[Node, int] = {}
+    for node in nodes:
+        if node in weighed or node.parent in weighed:
+            weighed.add(node)
+            own[around[node]] = own.get(around[node], 0) + sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+    outside = sum(n for marked, n in own.items() if marked in stay)
+    titled = {around[n] for n in nodes if n.tag == "h1"}
+    others = [n for n in own if n not in stay and (not n.marks & LONG or n in titled or not outside)]
+    longest = max(others, key=own.get, default=root)
+    if own.get(longest, 0) > outside:
+        keep(longest)
+
+    gone: set[Node] = set()
+    for node in nodes[1:]:
+        if node.parent in gone or around[node] not in stay:
+            gone.add(node)
+    left = [n for n in nodes if n not in gone]
+    for node in left:
+        node.parts = [p for p in node.parts if isinstance(p, str) or p not in gone]
+    return left
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -105,12 +157,13 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             else:
                 hidden.append(tag)
                 continue
-        if _skipped(tag, found[3], any(n.tag in {"article", "main"} for n in stack)):
+        if tag in ENDS_P and (k := next((i for i, n in enumerate(stack) if n.tag == "p"), 0)):
+            del stack[k:]
+        # The header of an article holds its title.
+        if tag in SKIPPED or tag == "header" and not any(n.tag in {"article", "main"} for n in stack):
             if not found[3].endswith("/"):
                 hidden.append(tag)
             continue
-        if tag in BLOCKS and (k := next((i for i, n in enumerate(stack) if n.tag == "p"), 0)):
-            del stack[k:]
         if tag in CLOSES:
             closed, within = CLOSES[tag]
             for i in range(len(stack) - 1, 0, -1):
@@ -121,12 +174,12 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                     break
         if tag in {"html", "body"}:
             continue
-        node = Node(tag, stack[-1])
+        node = Node(tag, stack[-1], _marks(found[3]))
         stack[-1].parts.append(node)
         stack.append(node)
         nodes.append(node)
     text(page[at:])
-    return root, nodes
+    return root, _without_marked(root, nodes)
 
 
 def _weigh(root: Node, nodes: list[Node]) -> None:
@@ -189,7 +242,8 @@ def extract_main_text(page: Column) -> Column:
     """The main text of each page's HTML; empty for null and for pages without text.
 
     Menus, page headers, footers, side columns, notices, adverts, forms, scripts, styles and
-    reader comments are left out. White space inside a block becomes one space.
+    reader comments are left out; an element named like one of these stays if it holds the article.
+    White space inside a block becomes one space.
     """
 
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

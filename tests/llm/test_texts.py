@@ -157,3 +157,20 @@ def test_main_text():
     odd = [None, "", " ", "plain text", "<p>a</p>x<b>y</b>z", "</p></div>q<", "<article><header><h1>H</h1></header><p>x</p></article>"]
     assert [main_text.main_text(x) for x in odd] == ["", "", "", "plain text", "a\n\nxyz", "q<", "H\n\nx"]
     assert main_text.main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content has-sidebar">', '<div class="sidebar">Side column</div></div>'),
+    ('<div class="sidebar-left"><article>', '</article><div class="sidebar">Side column</div></div>'),
+    ('<div class="layout sidebar-left"><div id="search-result">', '</div><div class="ad">Buy now</div></div>'),
+    ('<p class="notice">Read this first', ''),
+    ('<article><p class="notice">Read this first', '</article>'),
+    ('<div class="ad">Buy now</div><div>', '</div><div class="comments"><p>' + "I think so too. " * 50 + '</div>'),
+    ('<main>', '</main><div id="comments"><article class="comment">' + "I think so too. " * 50 + '</article></div>'),
+    ('<div class="ad">' + "Buy now. " * 50 + '</div><article>', '</article>'),
+    ('<main><div class="sidebar-left">', '</div><div class="ad">Buy now</div></main>'),
+    ('<div>', '</div><div class="related"><article>Another page</article><article>A third page</article></div>'),
+])
+def test_main_text_stays_inside_and_after_marked_elements(before, after):
+    page = f"<body><nav>Home</nav>{before}<p>The first paragraph of the article, with many words.<p>The second one, as long as the first.</p>{after}</body>"
+    assert main_text.main_text(page).split("\n\n") == ["The first paragraph of the article, with many words.", "The second one, as long as the first."]
