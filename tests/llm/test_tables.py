@@ -88,6 +88,13 @@ def test_contained_items_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 20
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = [(1, "Yes"), (2, "blue whale"), (3, "a b c d"), (4, "one two three four five")]
+    docs = [(1, "The blue, WHALE sang: yes"), (2, "whale blue"), (3, "x a b c d"), (4, "a b c"), (5, "yes"), (6, "one two three four five a b c d"), (7, "")]
+    found = decontaminate.find_contained(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1.0), (1, 2, 1.0), (3, 3, 1.0), (5, 1, 1.0), (6, 3, 1.0), (6, 4, 1.0)]
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
     cases = {
