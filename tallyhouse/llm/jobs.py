@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontaminate, language, main_text, near_duplicates, pair_merge, repetition, token_files, toxicity, url_rules
+from tallyhouse.llm import alignment, byte_pieces, decontaminate, language, main_text, near_duplicates, pair_merge, ranked_search, repetition, token_files, toxicity, url_rules
 from tallyhouse.session import new_work_dir
 
 #: Sites and sections that are allowed or blocked by hand.
@@ -93,3 +93,30 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def byte_level_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes and decodes every document byte by byte; digests of the ids and of the decoded bytes."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ids = _table(spark, tables_dir, "documents").select("doc_id", byte_pieces.encode(F.col("text"), path).alias("ids"))
+    texts = ids.select("doc_id", "ids", byte_pieces.decode(F.col("ids"), path).alias("decoded"))
+    return texts.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that resemble each benchmark item most by their terms."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its matches are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(F.col("text"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = _table(spark, tables_dir, "documents").select("doc_id", found.alias("x"))
+    digest = F.when(F.col("x.groups") == "", "").otherwise(F.sha2("x.groups", 256)).alias("groups_sha256")
+    counted = alignment.count_links(aligned.select(
+        "doc_id", "x.n_a", "x.n_b", "x.n_groups", "x.n_links", digest, "x.pairs", "x.times", "x.part"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

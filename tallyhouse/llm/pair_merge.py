@@ -8,17 +8,17 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
-import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tallyhouse.llm.pieces import PieceTable
+from tallyhouse.llm.pieces import PieceTable, in_parts
 
 
 def byte_characters() -> list[str]:
@@ -42,6 +42,8 @@ class PairMerger:
             self.tokens[i] = token
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"]).findall
+        library = Tokenizer.from_file(path)
+        self.normalize, self.parts = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.left, self.right = (np.array([vocab[p[side]] for p in pairs], np.int64) for side in (0, 1))
@@ -59,10 +61,9 @@ class PairMerger:
 
     def split(self, piece: str) -> list[str]:
         """The words of a piece without special tokens, normalized as the tokenizer does."""
-        if not piece.isascii():
-            piece = unicodedata.normalize("NFC", piece)
-            if "Σ" in piece:  # lower() of a whole word would use the final sigma
-                return self.words("".join(c.lower() for c in piece))
+        if not piece.isascii():  # which characters are letters or have a small form depends on the library's version
+            normal = self.normalize(piece)
+            return [normal[a:b] for _, (a, b) in self.parts(normal)]
         return self.words(piece.lower())
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -175,18 +176,6 @@ class PairMerger:
         return " ".join(self.tokens[ids])
 
 
-def _parts(values: Iterable[np.ndarray | str], size: int = 1_000_000) -> Iterator[pd.Series]:
-    """The values in series of about this many ids or characters, so that a task holds few results at once."""
-    held, n = [], 0
-    for value in values:
-        held.append(value)
-        n += len(value)
-        if n >= size:
-            yield pd.Series(held, dtype=object)
-            held, n = [], 0
-    yield pd.Series(held, dtype=object)
-
-
 @lru_cache(maxsize=2)
 def _table(path: str) -> tuple[PairMerger, PieceTable]:
     merger = PairMerger(path)
@@ -200,7 +189,7 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         _, table = _table(tokenizer_path)
         for texts in batches:
-            yield from _parts(table.texts(texts))
+            yield from in_parts(table.texts(texts))
 
     return ids(text)
 
@@ -212,6 +201,6 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         merger, _ = _table(tokenizer_path)
         for arrays in batches:
-            yield from _parts("" if a is None else merger.decode(a) for a in arrays)
+            yield from in_parts("" if a is None else merger.decode(a) for a in arrays)
 
     return text(ids)
