@@ -12,6 +12,7 @@ import os
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,23 +33,27 @@ BLOCK_PAIRS = 1_000_000
 ID_BITS = 32
 
 
-def shared_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """The number of tokens of both sides up to each shared end, ascending.
+def shared_groups(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+    """The tokens of each side up to every shared end, ascending.
 
     a and b are the ascending ends of the tokens; the last ones are equal.
     """
+    of_a, of_b = [], []
     waiting = [(0, len(a) - 1, 0, len(b) - 1)] if a else []  # first and last token of both sides
     while waiting:
         a0, a1, b0, b1 = waiting.pop()
         if a0 < a1 and b0 < b1:
-            middle = (a0 + a1) // 2
-            near = (i for d in range(a1 - a0) for i in (middle - d, middle + d + 1) if a0 <= i < a1)
-            cut = next(((i, j) for i in near if b[j := bisect_left(b, a[i], b0, b1)] == a[i]), None)
-            if cut:
-                i, j = cut
+            i = middle = (a0 + a1) // 2
+            j = bisect_left(b, a[i], b0, b1)
+            if b[j] != a[i]:
+                near = (i for d in range(1, a1 - a0 + 1) for i in (middle + d, middle - d) if a0 <= i < a1)
+                i, j = next(((i, j) for i in near if b[j := bisect_left(b, a[i], b0, b1)] == a[i]), (a1, b1))
+            if i < a1:
                 waiting += [(i + 1, a1, j + 1, b1), (a0, i, b0, j)]
                 continue
-        yield a1 + 1, b1 + 1
+        of_a.append(a1 + 1)
+        of_b.append(b1 + 1)
+    return of_a, of_b
 
 
 def _counted(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,6 +97,9 @@ class AlignmentTable(PieceTable):
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
             for i in range(model.get_piece_size()) for piece in [model.id_to_piece(i)]]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, data)], np.int64) for data in (self.a_bytes, self.b_bytes))
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.names = [np.array([f"{i}{sign}" for i in ids], object) for sign in ",|;"]
         super().__init__(lambda pieces: (np.zeros(0, np.int32), np.zeros(0, np.int64)), before_words)
 
     def _clear(self) -> None:
@@ -110,35 +118,46 @@ class AlignmentTable(PieceTable):
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
             self.pairs, self.times = np.concatenate([self.pairs, *pairs]), np.concatenate([self.times, *times])
 
+    def _changed(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> list[int]:
+        """The words whose tokens don't give their bytes on both sides."""
+        def same(some: slice) -> bool:
+            data = "".join(words[some]).encode()
+            return all(b"".join(map(known.__getitem__, chain.from_iterable(ids[some]))) == data for ids, known in ((a, self.a_bytes), (b, self.b_bytes)))
+
+        parts = [slice(i, i + 500) for i in range(0, len(words), 500)]
+        return [i for part in parts if not same(part) for i in range(len(words))[part] if not same(slice(i, i + 1))]
+
     def _align(self, words: list[str]) -> tuple[np.ndarray, list[str | None], np.ndarray, np.ndarray, np.ndarray]:
         """Counts, groups and number of pairs of each word, and all pairs with their occurrences."""
         a = [e.ids for e in self.byte_level.encode_batch_fast(words, add_special_tokens=False)]
         b = self.sentence.encode([w[1:] for w in words], num_threads=1)  # it adds the first space itself
-        same = []
-        for i, word in enumerate(words):
-            data = word.encode()
-            same.append(b"".join(map(self.a_bytes.__getitem__, a[i])) == data == b"".join(map(self.b_bytes.__getitem__, b[i])))
-            if not same[i]:
-                a[i] = b[i] = []
+        odd = self._changed(words, a, b)
+        for i in odd:
+            a[i] = b[i] = []
         n_a, n_b = np.array([*map(len, a)]), np.array([*map(len, b)])
-        a, b = [i for own in a for i in own], [i for own in b for i in own]
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in a], dtype=np.int64).tolist()
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in b], dtype=np.int64).tolist()
-
-        cuts = np.array([(0, 0), *shared_groups(a_ends, b_ends)])
-        sizes = np.diff(cuts, axis=0)
-        word = np.searchsorted(np.cumsum(n_a), cuts[:-1, 0], "right")  # of each group
+        a, b = np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+        cuts = shared_groups(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist())
+        ends = np.array(cuts, np.int64).T
+        sizes = np.diff(ends, axis=0, prepend=np.zeros((1, 2), np.int64))
+        word = np.searchsorted(np.cumsum(n_a), ends[:, 0] - 1, "right")  # of each group
         n_groups = np.bincount(word, minlength=len(words))
         n_links = np.bincount(word, sizes.prod(axis=1), len(words)).astype(np.int64)
 
-        a_text, b_text, at = list(map(str, a)), list(map(str, b)), cuts.tolist()
-        texts = [f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}" for (i, j), (k, m) in zip(at, at[1:])]
-        ends = np.cumsum(n_groups).tolist()
-        groups = [";".join(texts[i:k]) if ok else None for ok, i, k in zip(same, [0, *ends], ends)]
+        # Each token's id with the sign after it, first those of side a in a group, then those of b.
+        comma, bar, semicolon = self.names
+        parts = np.empty(len(a) + len(b), object)
+        before_b, before_a = np.repeat(ends[:, 1] - sizes[:, 1], sizes[:, 0]), np.repeat(ends[:, 0], sizes[:, 1])
+        parts[np.arange(len(a)) + before_b], parts[np.arange(len(b)) + before_a] = comma[a], comma[b]
+        parts[ends[:, 0] - 1 + ends[:, 1] - sizes[:, 1]] = bar[a[ends[:, 0] - 1]]
+        parts[ends.sum(axis=1) - 1] = semicolon[b[ends[:, 1] - 1]]
+        written, stops = parts.tolist(), np.cumsum(n_a + n_b).tolist()
+        groups: list[str | None] = ["".join(written[i:k]) for i, k in zip([0, *stops], stops)]
+        for i in odd:
+            groups[i] = None
 
         number = np.arange(len(sizes))
-        of_a, ids_a, times_a = _counted(np.repeat(number, sizes[:, 0]), np.array(a, np.int64))
-        of_b, ids_b, times_b = _counted(np.repeat(number, sizes[:, 1]), np.array(b, np.int64))
+        of_a, ids_a, times_a = _counted(np.repeat(number, sizes[:, 0]), a)
+        of_b, ids_b, times_b = _counted(np.repeat(number, sizes[:, 1]), b)
         others = np.bincount(of_b, minlength=len(sizes))
         first, second = np.repeat(np.arange(len(of_a)), others[of_a]), _spread((np.cumsum(others) - others)[of_a], others[of_a])
         return (
@@ -157,7 +176,7 @@ class AlignmentTable(PieceTable):
             at = _spread(self.starts[words], sizes)
             pairs, place = np.unique(self.pairs[at], return_inverse=True)
             times = np.bincount(place, self.times[at] * np.repeat(often, sizes)).astype(np.int64)
-            yield Aligned(*self.counts[numbers].sum(axis=0).tolist(), ";".join(groups), pairs, times)
+            yield Aligned(*self.counts[numbers].sum(axis=0).tolist(), "".join(groups)[:-1], pairs, times)
 
 
 @lru_cache(maxsize=1)

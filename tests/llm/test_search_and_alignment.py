@@ -58,7 +58,7 @@ def test_tokens_that_merging_does_not_reach():
     ([], []), ([3], [3]), ([1, 2, 3], [3]), ([1, 2, 5, 7], [2, 4, 7]), (list(range(1, 400)), list(range(3, 400, 4))), ([*range(1, 50), 99], [*range(50, 100)])])
 def test_shared_groups_are_the_common_ends(a, b):
     ends = [(a.index(e) + 1, b.index(e) + 1) for e in sorted({*a} & {*b})]
-    assert list(alignment.shared_groups(a, b)) == ends
+    assert list(zip(*alignment.shared_groups(a, b))) == ends
 
 
 def aligned_by_hand(texts: list[str | None]) -> list[tuple]:
