@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.text_arrays import chunks, words
 from tallyhouse.session import new_work_dir
 
-#: Share of a term's chi-square distribution that chance leaves beyond this value: about 1e-6.
+#: Chance leaves about 1e-6 of a term's chi-square distribution beyond this value.
 LEAST_CHI_SQUARE = 24.0
+#: Pairs of terms are looked for among so many groups of terms; chance leaves none of their pairs beyond the value.
+PAIR_GROUPS, LEAST_OF_PAIR = 2048, 40.0
 
 
 class ToxicityModel(NamedTuple):
@@ -53,13 +55,46 @@ def _terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(out, dtype=object)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_terms: int = 4096,
+def _paired_groups(rows: DataFrame) -> list[int]:
+    """Groups of terms that tell the label together with another group, but not alone.
+
+    rows: label and groups (distinct numbers below PAIR_GROUPS). Where two groups meet, the share of
+    toxic rows must lie beyond that of each by more than chance (a likelihood ratio).
+    """
+    data = rows.toPandas()
+    both, toxic = (np.zeros((PAIR_GROUPS, PAIR_GROUPS), np.float32) for _ in range(2))
+    for start in range(0, len(data), 2000):
+        part = data[start : start + 2000]
+        held = np.zeros((len(part), PAIR_GROUPS), np.float32)
+        for row, groups in zip(held, part["groups"]):
+            row[groups] = 1
+        both += held.T @ held
+        held = held[part["label"].to_numpy() > 0]
+        toxic += held.T @ held
+    share = toxic.diagonal() / np.maximum(both.diagonal(), 1)
+    found = set()
+    for i in range(PAIR_GROUPS):
+        n, t = both[i], toxic[i]
+        low, high = np.minimum(share, share[i]) * n, np.maximum(share, share[i]) * n
+        near = np.clip(np.clip(t, low, high), 0.5, np.maximum(n - 0.5, 0.5))
+        ratio = 2 * (t * np.log(np.maximum(t, 1e-9) / near) + (n - t) * np.log(np.maximum(n - t, 1e-9) / np.maximum(n - near, 0.5)))
+        ratio[(n < 5) | (low <= t) & (t <= high)] = 0
+        ratio[i] = 0
+        if ratio.max() >= LEAST_OF_PAIR:
+            found |= {i, int(ratio.argmax())}
+    return sorted(found)
+
+
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         factors: int = 4, iterations: int = 60) -> ToxicityModel:
     """Learns from labelled texts; rows with a null label are left out.
 
-    Terms are runs of letters in lower case. Those whose presence is tied to the label beyond
-    chance take part, the max_terms strongest at most. Without both labels, or without such a
-    term, every score is the share of toxic rows.
+    Terms are runs of letters in lower case. Those tied to the label beyond chance take part, alone
+    or only together with another term: in the rows without any of the former, terms are dealt to
+    groups by hash, and all of a group take part that tells the label with another one. Without both
+    labels, or without such a term, every score is the share of toxic rows.
+
+    labelled must be of bounded size, such as a labelled_sample.
     """
     spark = labelled.sparkSession
     path = new_work_dir(spark, "toxicity-terms")
@@ -77,16 +112,20 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
     share = toxic / n
     expected = F.col("n") * share
     chi = (F.col("toxic") - expected) ** 2 / (expected * (1 - share) * (1 - F.col("n") / n) + 1e-9)
-    best = (counts.where("n >= 5").withColumn("chi", chi).where(F.col("chi") >= LEAST_CHI_SQUARE)
-            .orderBy(F.desc("chi"), "term").limit(max_terms).select("term").collect())
+    known = counts.where("n >= 5").select("term", chi.alias("chi"))
+    strong = [r.term for r in known.where(F.col("chi") >= LEAST_CHI_SQUARE).orderBy(F.desc("chi"), "term").collect()]
+    group = lambda term: F.pmod(term, F.lit(PAIR_GROUPS)).cast("int")
+    others = rows.where(~F.arrays_overlap("terms", F.lit(np.array(strong, np.int64)))) if strong else rows
+    paired = _paired_groups(others.select("label", F.array_distinct(F.transform("terms", group)).alias("groups")))
+    best = list(dict.fromkeys([*strong, *sorted(r.term for r in known.where(group(F.col("term")).isin(paired)).collect())]))
     if not best:
         return none
-    names = [str(r.term) for r in best]
+    names = [str(term) for term in best]
     vectors = CountVectorizerModel.from_vocabulary(names, "terms", "features", binary=True)
     data = vectors.transform(rows.select("label", F.col("terms").cast("array<string>").alias("terms"))).select("label", "features").persist()
     model = FMClassifier(factorSize=factors, maxIter=iterations, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=7).fit(data)
     data.unpersist()
-    hashes = np.array([r.term for r in best], np.int64).view(np.uint64)
+    hashes = np.array(best, np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return ToxicityModel(hashes[order], model.linear.toArray()[order], model.factors.toArray()[order], float(model.intercept))
 

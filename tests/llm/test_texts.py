@@ -142,6 +142,20 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert toxicity.fit(spark.createDataFrame([("a", None)], "text string, toxic int")).scores([""])[0] == 0.5
 
 
+def test_toxicity_learns_terms_that_are_neutral_alone(spark):
+    """Rows are toxic if both or neither of two terms occur, among others that say nothing."""
+    rng = random.Random(3)
+    def row(a: int, b: int) -> tuple[str, int]:
+        other = [f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(10)]
+        return " ".join([*other, *["group"] * a, *["claim"] * b]), int(a == b)
+    rows = [row(i & 1, i >> 1 & 1) for i in range(1200)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), iterations=200)
+    scores = model.scores([row(a, b)[0] for a, b in [(1, 1), (0, 0), (1, 0), (0, 1)] for _ in range(50)])
+    right = (scores > 0.5) == np.repeat([True, True, False, False], 50)
+    assert right.mean() > 0.9
+    assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).scores(["a"])[0] == 0.5
+
+
 PAGE = """<html><head><title>T</title></head><body><header><a href=/>Home</a></header><div id="page">
 <div class="cookie-notice">We use cookies</div><div class="content"><h1>Title &amp; more</h1>
 <section><p>First   long paragraph with many words in it, said the author.<p>Second one<br>broken line.</section>
