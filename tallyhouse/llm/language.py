@@ -109,12 +109,16 @@ def _switching(texts: list[str], labels: np.ndarray, rng: np.random.Generator, s
 
 def fit(texts: list[str], labels: list[str], passes: int = 3, stretch: int = 30, sequence: int = 60, seed: int = 7) -> LanguageModel:
     """Learns from texts in one known language each; stretch: mean words between two switches."""
-    languages = sorted(set(labels))
+    languages = sorted(set(labels)) or ["und"]
     k, rng = len(languages), np.random.default_rng(seed)
     weights, steps = np.zeros((2**BITS, k)), np.zeros((k, k))
     if k < 2:
         return LanguageModel(languages, weights, steps)
     w, order, truth, counts = _switching(texts, np.array([languages.index(x) for x in labels]), rng, stretch, sequence)
+    if not len(w.doc):
+        return LanguageModel(languages, weights, steps)
+    if not len(counts):  # fewer words than one sequence takes
+        return fit(texts * sequence, labels * sequence, passes, stretch, sequence, seed)
     features, first = word_features(w)
     sizes = np.diff(np.append(first, len(features)))
     squares, step_squares = np.full_like(weights, 1e-6), np.full_like(steps, 1e-6)
@@ -184,15 +188,19 @@ def identify_languages(text: Column, model: LanguageModel) -> Column:
 
 def fit_on(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 500,
            max_chars: int = 20_000) -> LanguageModel:
-    """Fits on a bounded sample: rows_per_language texts of each language, of up to max_chars characters each."""
+    """Fits on a bounded sample: rows_per_language texts of each language, of up to max_chars characters each.
+
+    Without any such text the model knows no language and answers `und`.
+    """
     rows = docs.where(F.col(lang_col).isNotNull() & F.length(text_col).between(1, max_chars))
     key = F.xxhash64(text_col)
-    place = F.row_number().over(Window.partitionBy(lang_col).orderBy("key"))
-    keys = (rows.select(F.col(lang_col).alias("lang"), key.alias("key")).distinct()
-            .select("lang", "key", place.alias("place")).where(F.col("place") <= rows_per_language))
+    every = rows.select(F.col(lang_col).alias("lang"), key.alias("key")).distinct()
+    # The lowest keys are the sample. They lie below a bound that follows from their number, so no task sorts all.
+    near = F.col("key") / 2.0**64 + 0.5 <= 8 * rows_per_language / F.col("n")
+    low = every.join(F.broadcast(every.groupBy("lang").agg(F.count("*").alias("n"))), "lang").where(near)  # a row for each language
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    keys = low.select("lang", "key", place.alias("place")).where(F.col("place") <= rows_per_language)
     chosen = F.broadcast(keys.select("lang", "key"))  # rows_per_language for each language
     sample = (rows.select(F.col(lang_col).alias("lang"), key.alias("key"), F.col(text_col).alias("text"))
               .join(chosen, ["lang", "key"]).dropDuplicates(["lang", "key"]).orderBy("lang", "key").toPandas())
-    if sample.empty:
-        raise ValueError("no text with a known language to learn from")
     return fit(sample["text"].tolist(), sample["lang"].tolist())

@@ -9,13 +9,15 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+#: Comments, declarations and tags. What isn't closed runs to the end of the page, so that nothing is read twice.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -28,6 +30,8 @@ MARKS = {
     "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "complementary", "contentinfo", "search",
 }
+#: Names of page headers as a whole: `post-header` holds the title of an article.
+HEADERS = {"header", "site-header", "siteheader", "page-top", "topbar", "masthead", "cookiebar"}
 #: The marks of elements that are often longer than the article itself.
 LONG = {"comment", "comments", "disqus", "replies", "consent", "cookie", "cookies", "gdpr"}
 #: A name such as has-sidebar tells what an element holds or lacks, not what it is.
@@ -62,7 +66,7 @@ def _marks(attributes: str) -> set[str]:
     if "=" not in attributes:
         return set()
     names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split()
-    return MARKS & {word for name in names if not TELLS.match(name) for word in re.split(r"[^a-z]+", name)}
+    return HEADERS & set(names) | MARKS & {word for name in names if not TELLS.match(name) for word in re.split(r"[^a-z]+", name)}
 
 
 def _without_marked(root: Node, nodes: list[Node]) -> list[Node]:
@@ -120,12 +124,33 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     """
     root = Node("body", None)
     nodes, stack, at = [root], [root], 0
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack elements of each name are open
     hidden: list[str] = []  # open elements from the outermost skipped one on
+    hides: Counter[str] = Counter()  # how many of them have each name
 
     def text(piece: str) -> None:
         if piece and not hidden:
             stack[-1].parts.append(html.unescape(piece))
 
+    def close(place: int) -> None:
+        while len(stack) > place:
+            places[stack.pop().tag].pop()
+
+    def hide(tag: str) -> None:
+        hidden.append(tag)
+        hides[tag] += 1
+
+    def show(tag: str | None = None) -> None:
+        """Ends the innermost hidden element of this name, or all."""
+        while hidden:
+            last = hidden.pop()
+            hides[last] -= 1
+            if last == tag:
+                return
+
+    def innermost(tags: set[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
+
     while found := TOKEN.search(page, at):
         text(page[at : found.start()])
         at = found.end()
@@ -134,17 +159,15 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         if found[1]:
             if hidden:
-                if tag in hidden:
-                    del hidden[len(hidden) - 1 - hidden[::-1].index(tag) :]
+                if hides[tag]:
+                    show(tag)
                 elif tag in {"body", "html", "article", "main"}:
-                    hidden.clear()
-            if not hidden and any(n.tag == tag for n in stack[1:]):
-                while stack[-1].tag != tag:
-                    stack.pop()
-                stack.pop()
+                    show()
+            if not hidden and places[tag]:
+                close(places[tag][-1])
             continue
         if tag in RAW and not found[3].endswith("/"):
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         if tag in VOID:
@@ -153,29 +176,28 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         if hidden:
             if tag in {"body", "article", "main"} and hidden[0] == "head":
-                hidden.clear()
+                show()
             else:
-                hidden.append(tag)
+                hide(tag)
                 continue
-        if tag in ENDS_P and (k := next((i for i, n in enumerate(stack) if n.tag == "p"), 0)):
-            del stack[k:]
+        if tag in ENDS_P and places["p"]:
+            close(places["p"][0])
         # The header of an article holds its title.
-        if tag in SKIPPED or tag == "header" and not any(n.tag in {"article", "main"} for n in stack):
+        inside = places["article"] or places["main"]
+        if tag in SKIPPED or tag == "header" and not inside:
             if not found[3].endswith("/"):
-                hidden.append(tag)
+                hide(tag)
             continue
         if tag in CLOSES:
             closed, within = CLOSES[tag]
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in within:
-                    break
-                if stack[i].tag in closed:
-                    del stack[i:]
-                    break
+            if (place := innermost(closed)) > innermost(within):
+                close(place)
         if tag in {"html", "body"}:
             continue
-        node = Node(tag, stack[-1], _marks(found[3]))
+        marks = _marks(found[3])
+        node = Node(tag, stack[-1], marks - HEADERS if inside else marks)
         stack[-1].parts.append(node)
+        places[tag].append(len(stack))
         stack.append(node)
         nodes.append(node)
     text(page[at:])

@@ -143,5 +143,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
     """Up to max_rows documents with a toxic label, the same ones on every run."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
+    # The lowest hashes lie below a bound that follows from the number of rows, so no task sorts all.
+    near = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= 2 * max_rows / max(known.count(), 1)
+    chosen = known.where(near).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_rows rows

@@ -67,10 +67,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
 
     The longest listed rule decides. Elsewhere it is the mined combination with the highest
     confidence, then support, then fewest tokens; its tokens stand in rule_tokens. Pages that
-    neither covers get the default. Columns of pages with the new names are replaced.
+    neither covers get the default. Columns of pages with the new names are replaced; all others stay.
     """
     host, path = url_parts(F.col("url"))
-    parts = pages.withColumns({"host": host, "path": path})
+    new = {"host", "path", "rule", "verdict", "rule_tokens"}
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in new])
+    parts = pages.select(row.alias("page"), host.alias("host"), path.alias("path"))
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     parts = parts.withColumns({"rule": rule, "verdict": verdict, "tokens": url_tokens(F.col("host"), F.col("path"))})
     mined = mine_rules(parts.where("verdict IS NOT NULL").select("tokens", "verdict"), min_support, min_confidence)
@@ -81,8 +83,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
     held = kinds.withColumn("token", F.explode("tokens")).join(index, "token")
     whole = held.groupBy("tokens", "rule_tokens", "mined", "confidence", "support").count().where(F.col("count") == F.size("rule_tokens"))
     best = whole.groupBy("tokens").agg(F.max(F.struct("confidence", "support", -F.size("rule_tokens"), "mined", "rule_tokens")).alias("best"))
-    judged = parts.drop("rule_tokens").join(best, "tokens", "left")
-    return judged.withColumns({
-        "rule_tokens": F.when(F.col("verdict").isNull(), F.col("best.rule_tokens")),
-        "verdict": F.coalesce("verdict", "best.mined", F.lit(default)),
-    }).drop("tokens", "best")
+    return parts.join(best, "tokens", "left").select(
+        "page.*", "host", "path", "rule", F.coalesce("verdict", "best.mined", F.lit(default)).alias("verdict"),
+        F.when(F.col("verdict").isNull(), F.col("best.rule_tokens")).alias("rule_tokens"))

@@ -54,7 +54,7 @@ def grouped(rows: list[tuple[int, str | None]], size: int, percent: int) -> set[
     return {(doc, len(sets[i]), lowest[root(i)]) for i, (doc, _) in enumerate(rows)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (3, 60)])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent):
     rows = copies()
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, family int")
@@ -67,6 +67,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent):
         assert {r.doc_id for r in kept.collect()} == {x[2] for x in want}
 
 
+def test_near_duplicates_link_through_rows_without_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join([*words[:94], *"abcdef"]), " ".join([*words[6:94], *"abcdefghijkl"])]
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (3, texts[2]), (4, "other")], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {(1, 1), (None, 1), (3, 1), (4, 4)}
+
+
 def test_contained_items_equal_brute_force(spark):
     rng = random.Random(3)
     items = [(i, " ".join(f"q{rng.randrange(500)}" for _ in range(rng.randrange(5, 60)))) for i in range(30)]
@@ -102,14 +110,15 @@ def test_url_verdicts(spark):
         "http://a.example.org/en/12?x": ("a.example.org", "/en/12", "example.org/en/1"), "https://EXAMPLE.org/es/#t": ("example.org", "/es/", "example.org/es/"),
         "http://notorg/": ("notorg", "/", None), "http://a.com/fr/1": ("a.com", "/fr/1", "com/fr/"), "http://b.com/de/5": ("b.com", "/de/5", "com/de/"),
         "http://b.net/de/7": ("b.net", "/de/7", None)}
-    pages = spark.createDataFrame([(u, "kept") for u in cases] * 2, "url string, best string")
-    rows = url_rules.judge_urls(pages.drop("best"), rules).collect()
+    pages = spark.createDataFrame([(u, "kept", 1, None) for u in cases] * 2, "url string, best string, tokens int, rule int")
+    rows = url_rules.judge_urls(pages, rules).collect()
+    assert {(r.best, r.tokens) for r in rows} == {("kept", 1)}
     assert len(rows) == 2 * len(cases)
     assert {r.url: (r.host, r.path, r.rule) for r in rows} == cases
     verdicts = {r.url: r.verdict for r in rows}
     assert verdicts["http://b.net/de/7"] == "block"  # mined from b.com/de/
     assert verdicts[None] == "allow" and verdicts["http://a.com/fr/1"] == "allow"
-    assert url_rules.judge_urls(pages.drop("best").limit(0), rules).count() == 0
+    assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
 def test_revisits_equal_brute_force(spark):
@@ -121,6 +130,7 @@ def test_revisits_equal_brute_force(spark):
         rows.append((i, "response" if full else "revisit", url, start + dt.timedelta(minutes=rng.randrange(3000)), 200 if full else 304, headers))
     schema = "record_id long, warc_type string, target_uri string, warc_date timestamp, status int, headers map<string,string>"
     name = lambda url: None if url is None else "b" if "b.org" in url else "a"
+    assert revisits.resolve_revisits(spark.createDataFrame([], schema)).count() == 0
     found = {r.record_id: r for r in revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
     assert len(found) == sum(r[1] == "revisit" for r in rows)
     for i, kind, url, at, _, headers in rows:

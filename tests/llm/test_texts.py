@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -188,3 +189,41 @@ def test_main_text():
 def test_main_text_stays_inside_and_after_marked_elements(before, after):
     page = f"<body><nav>Home</nav>{before}<p>The first paragraph of the article, with many words.<p>The second one, as long as the first.</p>{after}</body>"
     assert main_text.main_text(page).split("\n\n") == ["The first paragraph of the article, with many words.", "The second one, as long as the first."]
+
+
+@pytest.mark.parametrize("name", ["header", "site-header", "masthead", "cookiebar"])
+def test_page_headers_go_and_headers_of_articles_stay(name):
+    text = "<p>The first paragraph of the article, with many words.<p>The second one, as long as the first."
+    outside = f'<body><div class="{name}">My Site</div><div class="content">{text}</div></body>'
+    inside = f'<body><article><div class="{name}">The title</div>{text}</article></body>'
+    assert main_text.main_text(outside).startswith("The first") and main_text.main_text(inside).startswith("The title")
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 180_000, "<span>" * 90_000 + "</p>" * 90_000, "<a " * 330_000, '<a href="' * 110_000, "<b \"" * 200_000,
+    "<ul>" + "<span>" * 80_000 + "<li></li>" * 60_000, "<nav>" + "<div>" * 90_000 + "</div>" * 90_000, "</script" * 120_000,
+    "<script></script" * 60_000, "<!--" * 250_000, "<p>" + "<b>" * 150_000 + "<p>x" * 100_000])
+def test_broken_pages_of_a_megabyte_take_seconds(page):
+    start = time.process_time()
+    main_text.main_text(page + "text")
+    assert time.process_time() - start < 10
+
+
+def test_languages_of_odd_tables(spark):
+    docs = spark.createDataFrame([("le chat est dans la maison", "fr", 1), ("the cat and the dog", "en", 2)] * 20, "text string, language string, key int")
+    model = language.fit_on(docs, lang_col="language")
+    assert model.languages == ["en", "fr"]
+    nothing = language.fit_on(docs.limit(0), lang_col="language")
+    assert language.label_texts(["the cat", ""], nothing)["lang_pred"].tolist() == ["und", "und"]
+
+
+def test_operators_on_empty_tables(spark, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    path = jobs.tokenizer_file()
+    columns = [
+        language.identify_languages(F.col("text"), language.fit_on(none.withColumn("lang", F.lit(None).cast("string")))),
+        main_text.extract_main_text(F.col("text")), repetition.repetition_rules(F.col("text")), pair_merge.encode(F.col("text"), path),
+        toxicity.toxicity_score(F.col("text"), toxicity.fit(toxicity.labelled_sample(none, none.selectExpr("doc_id", "1 AS toxic"))))]
+    assert all(none.select(column).count() == 0 for column in columns)
+    token_files.write_token_files(none, str(tmp_path / "ids"), path)
+    assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0
