@@ -36,7 +36,7 @@ class MalformedExtractError(ValueError):
 
 
 def load_bronze(spark: SparkSession, sources: dict[str, str], warehouse: Warehouse, run_id: str,
-                job: str = "bronze_load", max_errors: int = 0, multiline: bool = False) -> DataFrame:
+                job: str = "bronze_load", max_errors: int = 0) -> DataFrame:
     """Replace the six bronze tables from their CSV extracts, CRM first.
 
     By default any malformed row fails the table's load.  With
@@ -44,25 +44,23 @@ def load_bronze(spark: SparkSession, sources: dict[str, str], warehouse: Warehou
     tolerated: the whole parse (every column, so column pruning cannot hide a
     bad field) is stored once, its malformed rows go to ``bronze_rejects``
     with their raw text, and the rest become the bronze table.
-    ``multiline=True`` accepts values that hold a line feed, at the price of one
-    task for each file (see :func:`~tallyhouse.sources.csv_extract.read_extract`).
     Returns one row per table: table_name, row_count, status.
     """
     out = []
     for name in EXTRACTS:
         with TableLoad(warehouse, run_id, job, "bronze", name) as t:
             if max_errors <= 0:
-                df = read_extract(spark, sources[name], name, multiline)
+                df = read_extract(spark, sources[name], name)
                 t.rows = warehouse.write("bronze", name, df, run_id, job)
             else:
-                t.rows = _load_tolerant(spark, sources[name], name, warehouse, run_id, job, max_errors, multiline)
+                t.rows = _load_tolerant(spark, sources[name], name, warehouse, run_id, job, max_errors)
         out.append((name, t.rows, "ok"))
     return spark.createDataFrame(out, "table_name string, row_count bigint, status string")
 
 
 def _load_tolerant(spark: SparkSession, path: str, name: str, warehouse: Warehouse, run_id: str, job: str,
-                   max_errors: int, multiline: bool) -> int:
-    warehouse.write("bronze_staging", name, read_extract_permissive(spark, path, name, multiline), run_id, job)
+                   max_errors: int) -> int:
+    warehouse.write("bronze_staging", name, read_extract_permissive(spark, path, name), run_id, job)
     staged = warehouse.read("bronze_staging", name)
     bad = F.col(CORRUPT).isNotNull()
     rejects = warehouse.write("bronze_rejects", name, staged.where(bad).select(CORRUPT), run_id, job)

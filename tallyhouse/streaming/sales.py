@@ -21,6 +21,7 @@ from ..plans.loads import ingest_extract_lines
 from ..plans.silver import silver_sales
 from ..schemas import BRONZE
 from ..sources.extract_lines import LAYOUTS
+from ..sources.file_blocks import with_line_numbers
 from ..sources.warehouse import Warehouse
 
 
@@ -108,13 +109,13 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
     splits its files into numbered lines and runs the extract-line ingest
     (good lines to bronze, bad ones to quarantine) under the batch id, and
     records the files it loaded.  Only files whose name carries ``marker``
-    are handled.  A landed file is read whole (one task per file) because line
-    numbers need the file's order.
+    are handled.  A large file is read by many tasks.
     """
     name_of = file_name_of or relative_file_name(landing_dir)
-    files = (spark.readStream.format("text").option("wholetext", "true")
+    files = (spark.readStream.format("text").option("lineSep", "\n")
              .option("maxFilesPerTrigger", max_files_per_trigger).load(landing_dir)
-             .select(name_of(F.col("_metadata.file_path")).alias("file_name"), "value"))
+             .select(name_of(F.col("_metadata.file_path")).alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         # The stream's own id, kept in its checkpoint, tells its batches from other streams'.
@@ -122,13 +123,12 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
         batch_name = f"{stream}-{batch_id:010d}"
         loaded = warehouse.read_appended("ingest_log", "loaded_files", "file_name string, stream_batch bigint")
         others = loaded.where(F.col("batch") != batch_name).select("file_name")
-        handled = batch.where(F.instr("file_name", marker) > 0).join(others, "file_name", "left_anti")
-        lines = handled.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
-            "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-        ingest_extract_lines(lines, warehouse, batch_name)
+        numbered, blocks = with_line_numbers(batch)
+        new = lambda df: df.where(F.instr("file_name", marker) > 0).join(others, "file_name", "left_anti")
+        ingest_extract_lines(new(numbered).select("file_name", "line_no", "line"), warehouse, batch_name)
+        names = new(blocks.select("file_name").distinct())
         warehouse.append("ingest_log", "loaded_files",
-                         handled.select("file_name", F.lit(batch_id).cast("bigint").alias("stream_batch")),
-                         batch_name)
+                         names.withColumn("stream_batch", F.lit(batch_id).cast("bigint")), batch_name)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -12,6 +12,7 @@ from tallyhouse.plans import loads
 from tallyhouse.schemas import BRONZE, LAYERS
 from tallyhouse.sources import extract_lines as X
 from tallyhouse.sources.csv_extract import extract_paths, read_extract, write_extract
+from tallyhouse.sources.file_blocks import OpenQuoteError, read_lines, with_line_numbers
 from tallyhouse.sources.tables import Extracts
 from tallyhouse.sources.warehouse import DeclaredTypesError, Warehouse
 
@@ -25,23 +26,43 @@ def _tmp() -> str:
 
 def test_csv_round_trip_keeps_every_value(spark):
     # made-up awkward values: NULL vs empty, padding, commas, quotes, CR, LF, tabs
-    vals = [None, "", " ", " a ", "x,y", 'q"uote', "cr\r", "tab\t", "nl\nx", "\\", '"', "ü ñ"]
+    vals = [None, "", " ", " a ", "x,y", 'q"uote', "cr\r", "tab\t", "nl\nx", "crlf\r\nx", "\\", '"', "ü ñ"]
     rows = [(f"id{i}", v, "Yes", None if i % 2 else "m") for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, BRONZE["erp_px_cat_g1v2"])
     path = _tmp() + "/cat.csv"
     write_extract(df, path)
-    assert rows_of_spark(read_extract(spark, path, "erp_px_cat_g1v2", multiline=True)) == rows_of_spark(df)
+    assert rows_of_spark(read_extract(spark, path, "erp_px_cat_g1v2")) == rows_of_spark(df)
 
 
-def test_split_reading_matches_whole_file_reading(spark):
-    # made-up rows without line feeds in any value
-    rows = [(f"id{i}", f"cat {i % 7}\r{i}", " sub " if i % 3 else "", None if i % 5 else "Yes") for i in range(2000)]
+@pytest.mark.parametrize("block", ["134217728", "700", "64"])
+def test_split_reading_matches_whole_file_reading(spark, block):
+    """Values with line breaks, some longer than a block, in files cut into many blocks."""
+    breaks = ["\n", "\r\n", "\n\n", '"\n"', ",\r\n,"]
+    rows = [(f"id{i}", f"cat {i % 7}\r{i}", f"a{breaks[i % 5]}b" * (i % 60 if i % 50 == 0 else 1) if i % 9 == 0 else " sub ",
+             None if i % 5 else "") for i in range(600)]
     df = spark.createDataFrame(rows, BRONZE["erp_px_cat_g1v2"])
     path = _tmp() + "/cat.csv"
-    write_extract(df.repartition(3), path)
-    whole = read_extract(spark, path, "erp_px_cat_g1v2", multiline=True)
-    split = read_extract(spark, path, "erp_px_cat_g1v2")
-    assert rows_of_spark(split) == rows_of_spark(whole) == rows_of_spark(df)
+    write_extract(df.repartition(2), path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        split = read_extract(spark, path, "erp_px_cat_g1v2")
+        assert rows_of_spark(split) == rows_of_spark(df)
+        lines, blocks = with_line_numbers(read_lines(spark, path))
+        assert blocks.count() >= (2 if block == "134217728" else 20)
+        per_file = lines.groupBy("file_name").agg(F.count("*").alias("n"), F.count_distinct("line_no").alias("d"), F.max("line_no").alias("m"))
+        assert all(r.n == r.d == r.m for r in per_file.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", old[1])
+
+def test_a_quote_that_never_closes_fails_the_load(spark):
+    path = _tmp() + "/cat.csv"
+    with open(path, "w") as f:  # a made-up extract
+        f.write('h1,h2,h3,h4\r\na,"b,c,d\r\ne,f,g,h\r\n')
+    with pytest.raises(OpenQuoteError):
+        read_extract(spark, path, "erp_px_cat_g1v2")
 
 
 def test_bronze_load_equals_sources_and_reruns_replace(spark):
