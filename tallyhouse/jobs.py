@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans.gold import Gold, sales_denormalized as _sales_denormalized
 from .plans import approx as _approx
 from .plans import history as _history
+from .plans import identity as _identity
 from .plans import loads as _loads
 from .plans import mining as _mining
 from .plans import modeling as _modeling
@@ -383,3 +384,9 @@ def extract_ingest_quarantine(spark: SparkSession, extracts_dir: str) -> DataFra
 def sales_by_product_version(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Each sale with the product version in force on its order date."""
     return _history.sales_by_product_version(load_silver(spark, extracts_dir))
+
+
+def customer_identity_groups(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Customers that are one person under several ids, with one id for each person."""
+    silver = load_silver(spark, extracts_dir)
+    return _identity.customer_identity_groups(silver.customers, silver.demographics)

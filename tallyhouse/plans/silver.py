@@ -77,8 +77,8 @@ def cleanse_product_rows(ranged: DataFrame, end_col: str, as_of: _dt.datetime,
     )
 
 
-def silver_sales(sales: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Parse the integer dates and repair amounts and prices from raw values.
+def silver_sales(sales: DataFrame, as_of: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the integer dates and repair amounts and prices from raw values (plus ``keep``).
 
     One projection: both repairs read the raw sales, quantity and price.
     """
@@ -94,6 +94,7 @@ def silver_sales(sales: DataFrame, as_of: _dt.datetime) -> DataFrame:
         F.col(q),
         C.repair_price(s, q, p).alias("sls_price"),
         C.audit_stamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 

@@ -99,8 +99,9 @@ def _regex_escape(text: str) -> str:
 
 
 def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                             file_name_of: Callable[[Column], Column] | None = None, marker: str = "sales_details",
-                             max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                             file_name_of: Callable[[Column], Column] | None = None, marker: str | None = "sales_details",
+                             max_files_per_trigger: int = 1, available_now: bool = True,
+                             then: Callable[[str], None] | None = None) -> StreamingQuery:
     """Load each newly landed extract file exactly once.
 
     The file source's checkpoint records which files were taken, so a rerun
@@ -109,7 +110,9 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
     splits its files into numbered lines and runs the extract-line ingest
     (good lines to bronze, bad ones to quarantine) under the batch id, and
     records the files it loaded.  Only files whose name carries ``marker``
-    are handled.  A large file is read by many tasks.
+    are handled (``None``: all).  A large file is read by many tasks.  ``then``
+    is called with the name of each ingested batch and may run again for it
+    after a stop.
     """
     name_of = file_name_of or relative_file_name(landing_dir)
     files = (spark.readStream.format("text").option("lineSep", "\n")
@@ -124,11 +127,15 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
         loaded = warehouse.read_appended("ingest_log", "loaded_files", "file_name string, stream_batch bigint")
         others = loaded.where(F.col("batch") != batch_name).select("file_name")
         numbered, blocks = with_line_numbers(batch)
-        new = lambda df: df.where(F.instr("file_name", marker) > 0).join(others, "file_name", "left_anti")
-        ingest_extract_lines(new(numbered).select("file_name", "line_no", "line"), warehouse, batch_name)
+        wanted = F.instr("file_name", marker) > 0 if marker else F.lit(True)
+        new = lambda df: df.where(wanted).join(others, "file_name", "left_anti")
+        counts = ingest_extract_lines(new(numbered).select("file_name", "line_no", "line"), warehouse, batch_name)
+        warehouse.append("ingest_log", "file_counts", counts, batch_name)
         names = new(blocks.select("file_name").distinct())
         warehouse.append("ingest_log", "loaded_files",
                          names.withColumn("stream_batch", F.lit(batch_id).cast("bigint")), batch_name)
+        if then:
+            then(batch_name)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
