@@ -42,7 +42,8 @@ class PairMerger:
             self.tokens[i] = token
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"]).findall
-        library = Tokenizer.from_file(path)
+        # The library's own normalizing and splitting, without its vocabulary.
+        library = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.normalize, self.parts = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
