@@ -18,6 +18,7 @@ from .plans import loads as _loads
 from .plans import mining as _mining
 from .plans import modeling as _modeling
 from .plans import quality as _q
+from .plans import recommendations as _recommendations
 from .plans import reconciliation as _reconciliation
 from .plans import reports as _r
 from .plans.silver import Silver
@@ -390,3 +391,13 @@ def customer_identity_groups(spark: SparkSession, extracts_dir: str) -> DataFram
     """Customers that are one person under several ids, with one id for each person."""
     silver = load_silver(spark, extracts_dir)
     return _identity.customer_identity_groups(silver.customers, silver.demographics)
+
+
+def product_recommendations(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Ten current products for each buying customer that they haven't bought yet."""
+    return _recommendations.product_recommendations(load_silver(spark, extracts_dir))
+
+
+def recommendation_quality(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """How often the recommendations name what customers bought next, beside the most-bought products."""
+    return _recommendations.recommendation_quality(load_silver(spark, extracts_dir))
