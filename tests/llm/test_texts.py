@@ -37,6 +37,15 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert r.decoded == tokenizer.decode(want, skip_special_tokens=False)
 
 
+def test_every_character_is_split_as_by_the_tokenizers_library():
+    path = jobs.tokenizer_file()
+    tokenizer, merger = Tokenizer.from_file(path), pair_merge.PairMerger(path)
+    pieces = [f"a{c}1{c}{c}'s" for c in map(chr, range(0x21, 0x20000)) if not "\ud800" <= c <= "\udfff" and not c.isspace()]
+    ids, counts = merger.pieces(pieces)
+    want = [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 @pytest.mark.parametrize("odd", [ODD, []])
 def test_token_files_round_trip(spark, tmp_path, odd):
     path, texts = jobs.tokenizer_file(), [*odd, *made_up_texts(50)]
