@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans.gold import Gold, sales_denormalized as _sales_denormalized
 from .plans import approx as _approx
+from .plans import discovery as _discovery
 from .plans import history as _history
 from .plans import identity as _identity
 from .plans import loads as _loads
@@ -401,3 +402,13 @@ def product_recommendations(spark: SparkSession, extracts_dir: str) -> DataFrame
 def recommendation_quality(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """How often the recommendations name what customers bought next, beside the most-bought products."""
     return _recommendations.recommendation_quality(load_silver(spark, extracts_dir))
+
+
+def key_discovery(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """The smallest sets of columns that tell the rows of each extract apart, strictly or nearly."""
+    return _discovery.key_discovery(Extracts(spark, extracts_dir).bronze())
+
+
+def reference_discovery(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Silver columns whose values nearly all occur in a column of another table."""
+    return _discovery.silver_references(load_silver(spark, extracts_dir))
