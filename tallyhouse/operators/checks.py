@@ -52,15 +52,17 @@ def value_domain(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(match_key(col).alias("__k")).agg(F.min(col).alias(col)).select(col)
 
 
-def dates_out_of_order(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows where any ``earlier`` column is later than its ``later`` column.
-
-    A comparison with NULL does not flag the row.
-    """
+def is_out_of_order(pairs: Sequence[tuple[str, str]]) -> Column:
+    """Whether any ``earlier`` column is later than its ``later`` column; NULL is neither."""
     cond = F.lit(False)
     for earlier, later in pairs:
         cond = cond | F.coalesce(F.col(earlier) > F.col(later), F.lit(False))
-    return df.where(cond)
+    return cond
+
+
+def dates_out_of_order(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows where any ``earlier`` column is later than its ``later`` column."""
+    return df.where(is_out_of_order(pairs))
 
 
 def invalid_int_dates(df: DataFrame, col: str, low: int, high: int) -> DataFrame:
@@ -69,13 +71,19 @@ def invalid_int_dates(df: DataFrame, col: str, low: int, high: int) -> DataFrame
     return df.where((c < low) | (c > high)).select(F.nullif(c, F.lit(0)).alias(col))
 
 
+def has_bad_measures(total: str, qty: str, price: str) -> Column:
+    """Whether one is missing or not positive, or total differs from quantity times price."""
+    t, q, p = F.col(total), F.col(qty), F.col(price)
+    bad = (t.isNull() | q.isNull() | p.isNull() | (t <= 0) | (q <= 0) | (p <= 0)
+           | (t.cast("bigint") != q.cast("bigint") * p.cast("bigint")))
+    return F.coalesce(bad, F.lit(False))
+
+
 def measure_violations(df: DataFrame, total: str, qty: str, price: str) -> DataFrame:
     """Distinct (total, quantity, price) triples that are missing, not positive,
     or where total differs from quantity times price; sorted, NULLs first."""
     t, q, p = F.col(total), F.col(qty), F.col(price)
-    bad = (t.isNull() | q.isNull() | p.isNull() | (t <= 0) | (q <= 0) | (p <= 0)
-           | (t.cast("bigint") != q.cast("bigint") * p.cast("bigint")))
-    return (df.where(F.coalesce(bad, F.lit(False))).select(total, qty, price).distinct()
+    return (df.where(has_bad_measures(total, qty, price)).select(total, qty, price).distinct()
             .orderBy(t.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first()))
 
 

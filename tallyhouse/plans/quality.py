@@ -23,6 +23,7 @@ from .silver import Silver
 
 BIRTHDATE_FLOOR = _dt.date(1924, 1, 1)
 RAW_DATE_RANGE = (19000101, 20500101)
+SALES_DATE_ORDER = (("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt"))
 
 
 # Silver checks
@@ -66,7 +67,7 @@ def check_raw_due_date(silver: Silver) -> DataFrame:
 
 
 def check_sales_date_order(silver: Silver) -> DataFrame:
-    return K.dates_out_of_order(silver.sales, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")])
+    return K.dates_out_of_order(silver.sales, SALES_DATE_ORDER)
 
 
 def check_sales_measures(silver: Silver) -> DataFrame:
