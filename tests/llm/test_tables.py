@@ -67,6 +67,25 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent):
         assert {r.doc_id for r in kept.collect()} == {x[2] for x in want}
 
 
+def test_a_task_sketches_equal_sets_once():
+    texts = ["a b c d e f", "g h i j k", "A b c d e f", "a b c d e f", "", " "]
+    seen = set()
+    for used in ([True, True, False, False, False, False], [False] * 6):
+        profile = near_duplicates._sketch_once(near_duplicates._profile(texts, 5, 80), seen)
+        assert [len(s) > 0 for s in profile["sketch"]] == used
+        assert profile["n_shingles"].tolist() == [2, 1, 2, 2, 0, 0]
+
+
+def test_near_duplicates_in_blocks_of_few_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
+    monkeypatch.setattr(near_duplicates, "REMEMBERED", 3)
+    words = [f"w{i}" for i in range(60)]  # near copies that differ in one word, and many exact ones
+    texts = [" ".join([*words[:i], "x", *words[i + 1:]]) for i in range(0, 60, 5)] + [" ".join(words)] * 40 + ["other text of six words here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: 0 for i in range(52)} | {52: 52}
+
+
 def test_near_duplicates_link_through_rows_without_id(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [" ".join(words), " ".join([*words[:94], *"abcdef"]), " ".join([*words[6:94], *"abcdefghijkl"])]
