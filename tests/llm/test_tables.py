@@ -67,6 +67,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent):
         assert {r.doc_id for r in kept.collect()} == {x[2] for x in want}
 
 
+def test_long_words_of_regular_structure_stay_apart():
+    a, b = "a", "b"
+    for _ in range(12):  # made-up words: each doubles with the other one
+        a, b = a + b, b + a
+        hashes, counts = near_duplicates.shingle_sets([a, b, f"{a} x y z {b} x y z"], 4)
+        assert counts.tolist() == [1, 1, 5] and hashes[0] != hashes[1]
+
+
 def test_a_task_sketches_equal_sets_once():
     texts = ["a b c d e f", "g h i j k", "A b c d e f", "a b c d e f", "", " "]
     seen = set()
