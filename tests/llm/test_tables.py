@@ -84,6 +84,15 @@ def test_a_task_sketches_equal_sets_once():
         assert profile["n_shingles"].tolist() == [2, 1, 2, 2, 0, 0]
 
 
+def test_sketch_words_are_shuffled_once(spark, tmp_path):
+    rows = [(n, n, 1, [64 * n, 64 * n + 64]) for n in range(1, 50)]  # made-up sketches: each shares a word with the next
+    spark.createDataFrame(rows, "n_shingles long, set_id long, least long, sketch array<long>").write.parquet(f"{tmp_path}/known")
+    met = near_duplicates._words_met(spark.read.parquet(f"{tmp_path}/known"))
+    assert sum(r.n for r in met.collect()) == 2 * 48
+    plan = met._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("], Exchange hashpartitioning(word") == 1 and plan.count("+- Exchange hashpartitioning(word") == 1
+
+
 def test_near_duplicates_in_blocks_of_few_shingles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
     monkeypatch.setattr(near_duplicates, "REMEMBERED", 3)
