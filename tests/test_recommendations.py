@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
+import pytest
+
 from tallyhouse import jobs
-from tallyhouse.plans.recommendations import recommend
+from tallyhouse.plans.recommendations import highest_scores, recommend
 
 from .conftest import sf_dir
 
@@ -31,3 +34,18 @@ def test_everyone_gets_products_they_have_not_bought(spark):
         assert [r.rank_no for r in rows] == list(range(1, len(rows) + 1))
         assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
     assert recommend(pairs.limit(0), spark.createDataFrame([("P00",)], "product string")).count() == 0
+
+
+def test_highest_scores_equal_brute_force_without_scoring_all_pairs(spark):
+    rng = random.Random(5)
+    point = lambda scale: [rng.gauss(0, 1) * scale for _ in range(4)]
+    users = {u: point(1) for u in range(60)} | {60: [0.0] * 4}
+    items = {i: point(rng.random() ** 4) for i in range(900)}
+    bought = {(u, rng.randrange(900)) for u in users for _ in range(20)} | {(0, i) for i in range(895)}
+    frame = lambda rows: spark.createDataFrame(list(rows.items()), "id int, features array<double>")
+    found = defaultdict(list)
+    for r in highest_scores(frame(users), frame(items), spark.createDataFrame(sorted(bought), "user int, item int"), 10).collect():
+        found[r.user].append(r.score)
+    for u, f in users.items():
+        scores = sorted((sum(a * b for a, b in zip(f, v)) for i, v in items.items() if (u, i) not in bought), reverse=True)
+        assert sorted(found[u], reverse=True) == pytest.approx(scores[:10])
