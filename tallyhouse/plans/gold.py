@@ -92,16 +92,25 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select("product_key", *DIM_PRODUCT_COLUMNS)
 
 
-def sales_with_dimensions(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_with_dimensions(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                          customers_first: bool = True) -> DataFrame:
     """Silver sales under the fact's column names, next to all columns of both dimensions.
 
     Dimension columns carry the prefix ``prod_`` or ``cust_``.  A sale takes the
     current product version whatever its date; unmatched sales keep NULLs; a
     number or id held twice in a dimension multiplies the sale.
+
+    Where there are too many customers to broadcast, the sales are shuffled to
+    them.  By default that comes first, so that the long product texts are not
+    shuffled with every sale.  A result that takes only keys is smaller the
+    other way round: a product key is shorter than the number it replaces.
     """
     p, c = _prefixed(products, "prod_"), _prefixed(customers, "cust_")
-    joined = (sales.join(p, match_key(sales["sls_prd_key"]) == match_key(p["prod_product_number"]), "left")
-              .join(c, sales["sls_cust_id"] == c["cust_customer_id"], "left"))
+    joins = [(p, match_key(sales["sls_prd_key"]) == match_key(p["prod_product_number"])),
+             (c, sales["sls_cust_id"] == c["cust_customer_id"])]
+    joined = sales
+    for dimension, matches in reversed(joins) if customers_first else joins:
+        joined = joined.join(dimension, matches, "left")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -124,7 +133,7 @@ def _with_keys(wide: DataFrame) -> DataFrame:
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver sales with source keys replaced by dimension surrogate keys."""
-    return _with_keys(sales_with_dimensions(sales, products, customers)).select(*FACT_COLUMNS)
+    return _with_keys(sales_with_dimensions(sales, products, customers, customers_first=False)).select(*FACT_COLUMNS)
 
 
 def sales_denormalized(gold: Gold) -> DataFrame:

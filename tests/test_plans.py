@@ -36,6 +36,12 @@ def test_each_dimension_is_joined_once(spark, name):
     assert plan.count("Join ") == 2
 
 
+def test_product_texts_are_not_shuffled_to_the_customers(spark):
+    plan = jobs.sales_denormalized(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    last, first = [line for line in plan.splitlines() if "Join " in line]
+    assert "prod_product_number" in last and "cust_customer_id" in first
+
+
 def test_results_without_keys_number_no_dimension(spark, monkeypatch):
     def refuse(*args):
         raise AssertionError("numbered")
