@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.cleanse import prefer_master
 from ..functions.text import match_key
 from ..operators.windows import surrogate_key
+from ..session import new_work_dir
 from .silver import SILVER_CTES, Silver
 
 DIM_CUSTOMER_COLUMNS = ("customer_id", "customer_number", "customer_firstname", "customer_lastname",
@@ -136,6 +137,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return _with_keys(sales_with_dimensions(sales, products, customers, customers_first=False)).select(*FACT_COLUMNS)
 
 
+def with_attributes(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fact rows next to all columns of both dimensions, found by surrogate key."""
+    p, c = _prefixed(products, "prod_"), _prefixed(customers, "cust_")
+    return (facts.join(c, F.col("customer_key") == F.col("cust_customer_key"), "left")
+            .join(p, F.col("product_key") == F.col("prod_product_key"), "left"))
+
+
 def sales_denormalized(gold: Gold) -> DataFrame:
     """Each fact row with product and customer attributes."""
     return gold.wide_sales.select(
@@ -183,9 +191,21 @@ class Gold:
         """Fact rows with all columns of both dimensions, each dimension joined once."""
         if "fact_sales" not in self.stored:
             return _with_keys(sales_with_dimensions(self.silver.sales, self.products, self.customers))
-        p, c = _prefixed(self.products, "prod_"), _prefixed(self.customers, "cust_")
-        return (self.sales.join(p, F.col("product_key") == F.col("prod_product_key"), "left")
-                .join(c, F.col("customer_key") == F.col("cust_customer_key"), "left"))
+        return with_attributes(self.sales, self.products, self.customers)
+
+    @cached_property
+    def orphans(self) -> DataFrame:
+        """Fact rows that reach no customer or no product, stored once; found by the dimensions' keys alone."""
+        if "fact_sales" in self.stored:
+            p = self.products.select(F.col("product_key").alias("__p"))
+            c = self.customers.select(F.col("customer_key").alias("__c"))
+            found = self.sales.join(p, F.col("product_key") == F.col("__p"), "left").join(
+                c, F.col("customer_key") == F.col("__c"), "left").where("__p IS NULL OR __c IS NULL")
+        else:  # these keys come from the dimensions themselves
+            found = self.sales.where("product_key IS NULL OR customer_key IS NULL")
+        path = new_work_dir(self.sales.sparkSession, "orphans")
+        found.select(*FACT_COLUMNS).write.parquet(path)
+        return self.sales.sparkSession.read.parquet(path)
 
     # The same rows without surrogate keys, for results that show none: nothing is numbered or stored.
 

@@ -18,7 +18,7 @@ from ..functions.cleanse import is_bad_calendar_date, run_time
 from ..functions.text import match_key
 from ..operators import checks as K
 from ..schemas import BRONZE, TEXT_WIDTH
-from .gold import FACT_COLUMNS, Gold, with_gold
+from .gold import FACT_COLUMNS, Gold, with_attributes, with_gold
 from .silver import Silver
 
 BIRTHDATE_FLOOR = _dt.date(1924, 1, 1)
@@ -108,11 +108,13 @@ def check_product_key_unique(gold: Gold) -> DataFrame:
 
 
 def check_fact_orphans(gold: Gold) -> DataFrame:
-    """Fact rows reaching no customer or no product, with both dimensions' columns."""
-    wide = gold.wide_sales
+    """Fact rows reaching no customer or no product, with both dimensions' columns.
+
+    Only these rows are joined to the columns of the dimensions, not all sales.
+    """
+    wide = with_attributes(gold.orphans, gold.products, gold.customers)
     dims = [c for prefix in ("cust_", "prod_") for c in wide.columns if c.startswith(prefix)]
-    orphan = F.col("cust_customer_key").isNull() | F.col("prod_product_key").isNull()
-    return wide.where(orphan).select(*FACT_COLUMNS, *dims)
+    return wide.select(*FACT_COLUMNS, *dims)
 
 
 #: The standard audit: check name, layer, and the function computing it.

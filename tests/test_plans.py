@@ -36,6 +36,10 @@ def test_each_dimension_is_joined_once(spark, name):
     assert plan.count("Join ") == 2
 
 
+def test_only_orphans_meet_the_columns_of_the_dimensions(spark):
+    assert "sls_ord_num" not in _plan(jobs.check_fact_orphans(spark, sf_dir("sf0.001")))
+
+
 def test_product_texts_are_not_shuffled_to_the_customers(spark):
     plan = jobs.sales_denormalized(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     last, first = [line for line in plan.splitlines() if "Join " in line]
