@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_negative_number, is_padded, match_key
+from ..session import new_work_dir
 
 
 def key_violations(df: DataFrame, key: str, include_null: bool = True,
@@ -93,5 +94,14 @@ def negative_or_null_text_number(df: DataFrame, col: str) -> DataFrame:
 
 
 def exact_duplicates(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """Distinct rows that occur more than once (NULLs equal), with their count."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+    """Distinct rows that occur more than once (NULLs equal), with their count.
+
+    Rows are counted by a hash first, which needs little memory for each.  Only
+    rows whose hash repeats are then compared in full.
+    """
+    spark = df.sparkSession
+    code = F.xxhash64(*df.columns)
+    path = new_work_dir(spark, "repeated-hashes")
+    df.groupBy(code.alias("__hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash").write.parquet(path)
+    candidates = df.withColumn("__hash", code).join(spark.read.parquet(path), "__hash", "left_semi")
+    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)

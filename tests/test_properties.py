@@ -126,3 +126,12 @@ def test_validity_ranges_equal_one_window_per_key(spark):
     by_month = close_validity(raw, match_key("prd_key"), order, "prd_start_dt", "end")
     from .compare import rows_of_spark
     assert rows_of_spark(by_window) == rows_of_spark(by_month)
+
+
+def test_repeated_rows_are_compared_in_full_only_where_hashes_repeat(spark):
+    from tallyhouse.operators.checks import exact_duplicates
+
+    rows = [(1, None, "a"), (None, 1, "a"), (2, 2, None), (2, 2, None), (2, 2, ""), (None, None, None), (None, None, None)]
+    found = exact_duplicates(spark.createDataFrame(rows, "a int, b int, c string"))
+    assert {tuple(r) for r in found.collect()} == {(2, 2, None, 2), (None, None, None, 2)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
