@@ -100,7 +100,7 @@ def _regex_escape(text: str) -> str:
 
 def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
                              file_name_of: Callable[[Column], Column] | None = None, marker: str | None = "sales_details",
-                             max_files_per_trigger: int = 1, available_now: bool = True,
+                             max_files_per_trigger: int = 1000, available_now: bool = True,
                              then: Callable[[str], None] | None = None) -> StreamingQuery:
     """Load each newly landed extract file exactly once.
 
@@ -110,7 +110,9 @@ def start_file_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: W
     splits its files into numbered lines and runs the extract-line ingest
     (good lines to bronze, bad ones to quarantine) under the batch id, and
     records the files it loaded.  Only files whose name carries ``marker``
-    are handled (``None``: all).  A large file is read by many tasks.  ``then``
+    are handled (``None``: all).  Every micro-batch costs some seconds whatever
+    its size, so it takes up to ``max_files_per_trigger`` of the files that
+    wait.  A large file is read by many tasks.  ``then``
     is called with the name of each ingested batch and may run again for it
     after a stop.
     """

@@ -132,6 +132,19 @@ def test_file_ingest_survives_a_second_stream_and_a_new_checkpoint(spark):
     assert run() == 2
 
 
+def test_waiting_files_are_ingested_together(spark):
+    from pathlib import Path
+
+    from tallyhouse.sources.warehouse import Warehouse
+    warehouse, landing = Warehouse(spark, _tmp() + "/warehouse"), Path(_tmp())
+    for i in range(3):  # made-up sales lines
+        (landing / f"sales_details_{i}.csv").write_text(f"header\nSO{i},P1,1,20240105,20240107,20240110,20,2,10\n", newline="")
+    streams.start_file_ingest_stream(spark, str(landing), warehouse, _tmp() + "/checkpoint").awaitTermination()
+    assert {(r.file_name, r.line_no, r.sls_ord_num) for r in streams.read_ingested_sales(warehouse).collect()} == {
+        (f"sales_details_{i}.csv", 2, f"SO{i}") for i in range(3)}
+    assert warehouse.read_appended("ingest_log", "loaded_files").select("batch").distinct().count() == 1
+
+
 def test_failed_gold_publish_leaves_the_previous_release(spark, monkeypatch):
     from tallyhouse import jobs
     from tallyhouse.plans import loads
