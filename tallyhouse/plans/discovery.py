@@ -1,14 +1,17 @@
 """What nobody declared: the keys of a table, and the columns that refer to another table's.
 
-The work on the driver is over columns, of which a table has few. Everything about rows is
-counted by Spark.
+The work on the driver is over columns, of which a table has few. Rows are counted by Spark's
+tasks, those for keys in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import functools
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,29 +23,84 @@ from .silver import Silver
 KEYS = "table_name string, key_columns array<string>, strict boolean, combinations bigint"
 Columns = frozenset[str]
 
+#: Rows that are compared in one piece, on average.
+BLOCK_ROWS = 1 << 17
 
-def _parts(rows: DataFrame, sets: DataFrame | list[Columns], names: list[str]) -> DataFrame:
-    """Every row once for each set of columns, with the set's bits in ``__set`` and its values in ``__part``.
 
-    ``sets`` are the same for all rows, or a small table of ``__key`` and
-    ``__set`` for rows with a ``__key``.
-    """
-    if isinstance(sets, list):
-        spread = rows.withColumn("__set", F.explode(F.lit([_bits(s, names) for s in sets])))
-    else:
-        spread = rows.join(F.broadcast(sets), "__key")
-    values = [F.when(F.col("__set").bitwiseAND(1 << i) != 0, F.col(c)).alias(c) for i, c in enumerate(names)]
-    return spread.withColumn("__part", F.struct(*values))
-
-
-def _bits(columns: Columns, names: list[str]) -> int:
-    return sum(1 << i for i, c in enumerate(names) if c in columns)
+def _combinations(block: pa.Table, fixed: int) -> Iterator[tuple[int, int]]:
+    """The different combinations in ``block`` of every set (as bits) that holds its first ``fixed`` columns.
 
-
-def _count_combinations(parts: DataFrame) -> dict[int, int]:
-    """How many different combinations of values each set of columns forms (NULL equals NULL)."""
-    different = parts.select("__set", "__part").distinct()
-    return {r["__set"]: r["count"] for r in different.groupBy("__set").count().collect()}
+    Sets grow by one column at a time.  A row whose values no other row shares
+    stays alone in all larger sets, so only the other rows are looked at again.
+    """
+    columns = [c.combine_chunks().dictionary_encode(null_encoding="encode") for c in block.columns]
+    codes = [c.indices.to_numpy().astype(np.int64) for c in columns]
+
+    def split(i: int, rows: np.ndarray, group: np.ndarray, alone: int) -> tuple[int, np.ndarray, np.ndarray, int]:
+        values = group * len(columns[i].dictionary) + codes[i][rows]
+        _, group, sizes = np.unique(values, return_inverse=True, return_counts=True)
+        alike = sizes[group] > 1
+        return alone + len(sizes), rows[alike], group[alike], alone + int(np.sum(sizes == 1))
+
+    def larger(held: int, first: int, *state) -> Iterator[tuple[int, int]]:
+        for i in range(first, len(codes)):
+            found, *rest = split(i, *state)
+            yield held | 1 << i, found
+            yield from larger(held | 1 << i, i + 1, *rest)
+
+    state = [np.arange(block.num_rows), np.zeros(block.num_rows, np.int64), 0]
+    for i in range(fixed):
+        found, *state = split(i, *state)
+    if fixed:
+        yield (1 << fixed) - 1, found
+    yield from larger((1 << fixed) - 1, fixed, *state)
+
+
+def _count_in_blocks(rows: DataFrame, fixed: int, blocks: int) -> Counter[Columns]:
+    """The different combinations of every set that holds the first ``fixed`` columns.
+
+    Rows that agree on these columns are in the same block, so the blocks'
+    numbers add up.
+    """
+    def count(block: pa.Table) -> pa.Table:
+        sets, found = zip(*_combinations(block.drop_columns("__block"), fixed))
+        return pa.table({"columns": pa.array(sets, pa.int64()), "found": pa.array(found, pa.int64())})
+
+    names = rows.columns
+    block = F.pmod(F.xxhash64(*names[:fixed]), F.lit(blocks)) if fixed else F.lit(0)
+    counted = rows.withColumn("__block", block).groupBy("__block").applyInArrow(count, "columns long, found long")
+    return Counter({frozenset(c for i, c in enumerate(names) if r["columns"] >> i & 1): r["found"]
+                    for r in counted.groupBy("columns").agg(F.sum("found").alias("found")).collect()})
+
+
+def _count_sets(rows: DataFrame, total: int, fixed: list[str], free: list[str], may_repeat: int,
+                block_rows: int) -> Counter[Columns]:
+    """The different combinations of the sets that hold all ``fixed`` and some ``free`` columns.
+
+    The sets with the first free column are counted in blocks of rows that
+    agree on it, then those with the second but not the first, and so on.  It
+    ends when all columns left together repeat in more than ``may_repeat`` rows:
+    so does each set of them.  Such sets are missing or have too low a number.
+    Values with too many rows for a block are split by one more column.
+    """
+    counted = Counter()
+    for i, column in enumerate(free):
+        keys, others = [*fixed, column], free[i + 1:]
+        left = rows.select(*keys, *others)
+        if (fixed or i) and total - left.distinct().count() > may_repeat:
+            break
+        path = new_work_dir(rows.sparkSession, "frequent-values")
+        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > block_rows).write.parquet(path)
+        frequent = rows.sparkSession.read.parquet(path)
+        values, held = frequent.agg(F.count(F.lit(1)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
+        same = functools.reduce(Column.__and__, (left[c].eqNullSafe(frequent[c]) for c in keys))
+        rare = left.join(F.broadcast(frequent), same, "left_anti") if values else left
+        counted += _count_in_blocks(rare, len(keys), total // block_rows + 1)
+        if values:
+            counted[frozenset(keys)] += values
+            often = left.join(F.broadcast(frequent), same, "left_semi")
+            counted += _count_sets(often, held, keys, others, may_repeat, block_rows)
+    return counted
 
 
 def _minimal(sets: Iterable[Columns]) -> Iterator[Columns]:
@@ -50,84 +108,31 @@ def _minimal(sets: Iterable[Columns]) -> Iterator[Columns]:
     return (s for s in sets if not any(other < s for other in sets))
 
 
-def _near_keys(rows: DataFrame, total: int, near_percent: int) -> dict[Columns, int]:
-    """The smallest sets that form at least ``near_percent`` % of ``total`` combinations, with their number.
-
-    Sets grow by one column at a time, without those that hold a key.  Most are
-    never counted: two parts can't form more combinations than their product,
-    and a column that follows from others in the set adds none.
-    """
-    enough = lambda n: 100 * n >= near_percent * total
-    at_most: dict[Columns, int] = {}
-    follows: list[tuple[Columns, str]] = []
-    keys: dict[Columns, int] = {}
-    level = [frozenset([c]) for c in rows.columns]
-    while level:
-        unknown = []
-        for s in level:
-            implied = next((s - {c} for given, c in follows if c in s and given < s), None)
-            parts = ((frozenset(p), s - set(p)) for n in range(1, len(s) // 2 + 1) for p in combinations(s, n))
-            bound = at_most[implied] if implied else min((at_most[a] * at_most[b] for a, b in parts), default=total)
-            at_most[s] = bound
-            if enough(bound):
-                unknown.append(s)
-        found = _count_combinations(_parts(rows, unknown, rows.columns)) if unknown else {}
-        counted = {s: found[_bits(s, rows.columns)] for s in unknown}
-        at_most |= counted
-        follows += [(s - {c}, c) for s in counted for c in s if counted[s] == at_most.get(s - {c})]
-        keys |= {s: n for s, n in counted.items() if enough(n)}
-        rest = {s for s in level if s not in keys}
-        larger = {s | {c} for s in rest for c in rows.columns if c not in s}
-        level = [s for s in larger if all(s - {c} in rest for c in s)]
-    return keys
-
-
-def _larger_strict_keys(rows: DataFrame, near: dict[Columns, int], strict: set[Columns]) -> set[Columns]:
-    """The strict keys that hold one of the near keys but none of ``strict``."""
-    spark, names = rows.sparkSession, rows.columns
-    parts = _parts(rows, list(near), names)
-    shared = parts.groupBy("__set", "__part").count().where("count > 1").select("__set", "__part")
-    path = new_work_dir(spark, "rows-alike")
-    parts.join(shared, ["__set", "__part"], "left_semi").select(F.col("__set").alias("__key"), *names).write.parquet(path)
-    alike = spark.read.parquet(path)
-
-    # Each larger set is counted over the rows of the near key that leaves fewest alike.
-    owner: dict[Columns, Columns] = {}
-    for key in sorted(near, key=near.get):
-        others = [c for c in names if c not in key]
-        owner |= {key | set(more): key for n in range(1, len(others) + 1) for more in combinations(others, n)}
-    owner = {s: key for s, key in owner.items() if not any(k <= s for k in strict)}
-    if not owner:
-        return set()
-    pairs = spark.createDataFrame([(_bits(key, names), _bits(s, names)) for s, key in owner.items()], "__key int, __set int")
-    counted = _count_combinations(_parts(alike, pairs, names))
-    left = {r["__key"]: r["count"] for r in alike.groupBy("__key").count().collect()}
-    return {s for s, key in owner.items() if counted[_bits(s, names)] == left[_bits(key, names)]}
-
-
-def table_keys(df: DataFrame, near_percent: int = 99) -> list[tuple[list[str], bool, int]]:
+def table_keys(df: DataFrame, near_percent: int = 99, block_rows: int = BLOCK_ROWS) -> list[tuple[list[str], bool, int]]:
     """(columns, strict, combinations) of every smallest strict key and every smallest near key of ``df``.
 
     Repeated rows count once.  A strict key tells all different rows apart; a
     near key forms at least ``near_percent`` % as many combinations as there are
-    different rows.  Each strict key holds a near key, and rows that agree on
-    the larger set agree on the smaller one.  So larger sets are counted over
-    the few rows that a near key doesn't tell apart.  All sets of columns can come
-    up, so this is for tables of up to about fifteen columns.
+    different rows.  All sets of columns can come up, so this is for tables of up
+    to about fifteen columns.  A table of up to ``block_rows`` rows is one block.
     """
-    spark = df.sparkSession
+    spark, names = df.sparkSession, df.columns
     path = new_work_dir(spark, "different-rows")
     df.distinct().write.parquet(path)
     rows = spark.read.parquet(path)
-    total = rows.count()
+    total, *values = rows.agg(F.count(F.lit(1)), *[F.approx_count_distinct(c) for c in names]).first()
     if not total:
         return []
-    near = _near_keys(rows, total, near_percent)
-    strict = {s for s, n in near.items() if n == total}
-    if loose := [s for s in near if s not in strict]:
-        strict |= _larger_strict_keys(rows, {s: near[s] for s in loose}, strict)
-    in_order = lambda s: [c for c in rows.columns if c in s]
-    return [(in_order(s), True, total) for s in _minimal(strict)] + [(in_order(s), False, n) for s, n in near.items()]
+    if total <= block_rows:
+        counted = _count_in_blocks(rows, 0, 1)
+    else:  # columns with many values first: the others are soon too few to be a key
+        order = [c for _, c in sorted(zip(values, names), reverse=True)]
+        counted = _count_sets(rows, total, [], order, total * (100 - near_percent) // 100, block_rows)
+    found = []
+    for strict, enough in ((True, 100), (False, near_percent)):
+        keys = _minimal(s for s, n in counted.items() if 100 * n >= enough * total)
+        found += [([c for c in names if c in s], strict, counted[s]) for s in keys]
+    return found
 
 
 def key_discovery(tables: dict[str, DataFrame], near_percent: int = 99) -> DataFrame:

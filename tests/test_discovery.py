@@ -9,7 +9,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.discovery import key_discovery, reference_discovery, silver_references
+from tallyhouse.plans import discovery
+from tallyhouse.plans.discovery import key_discovery, reference_discovery, silver_references, table_keys
 from tallyhouse.plans.silver import Silver
 from tallyhouse.plans.versions import version_diff
 from tallyhouse.schemas import BRONZE
@@ -49,6 +50,30 @@ def test_keys_of_few_and_repeated_rows(spark):
     assert ("some", ("a", "b"), True, 3) in want and not any(k[0] == "none" for k in want)
 
 
+@pytest.mark.parametrize("block_rows", [7, 100])
+def test_keys_of_many_blocks_and_frequent_values(spark, block_rows):
+    # made-up rows: "often" and NULL fill more than a block in one column, and together with a second one
+    rows = [(i if i % 3 else None, "often" if i % 4 else f"v{i}", i % 5 or None, i // 2) for i in range(400)]
+    rows += [(None, "often", None, i) for i in range(300, 340)] + [(1, None, 1, 0), (None, "1", 1, 0)]
+    df = spark.createDataFrame(rows, "a int, b string, c int, d bigint")
+    found = {("t", tuple(columns), strict, n) for columns, strict, n in table_keys(df, block_rows=block_rows)}
+    assert found == set(_keys("t", df.columns, rows))
+
+
+def test_no_block_holds_a_large_table(spark, monkeypatch):
+    sizes = []
+    count_in_blocks = discovery._count_in_blocks
+
+    def noted(rows, fixed, blocks):
+        sizes.extend(r["count"] for r in rows.groupBy(F.pmod(F.xxhash64(*rows.columns[:fixed]), F.lit(blocks))).count().collect())
+        return count_in_blocks(rows, fixed, blocks)
+
+    monkeypatch.setattr(discovery, "_count_in_blocks", noted)
+    df = spark.range(3000).select("id", (F.col("id") % 2).alias("half"), F.lit(None).cast("int").alias("none"))
+    assert table_keys(df, block_rows=200) == [(["id"], True, 3000), (["id"], False, 3000)]
+    assert max(sizes) < 400
+
+
 def _references(tables, min_share):
     held = {}
     for table, df in tables.items():
